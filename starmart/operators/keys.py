@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_dir
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,6 +25,7 @@ def assign_keys(rows: DataFrame, order: list[str | Column], key: str, start: int
     sees the same numbers.
     """
     spark = rows.sparkSession
+    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (rows.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)

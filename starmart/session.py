@@ -37,19 +37,22 @@ def build_session(app_name: str = "starmart", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder, and return it.
 
-    Jobs cut long lineages with ``DataFrame.checkpoint()``, which needs this
-    folder. It must be set by whoever runs the job (tests set their own).
+    Jobs cut long lineages with checkpoints. The folder is the one the
+    cluster names in ``spark.checkpoint.dir``; when that is unset, a
+    ``_checkpoints`` folder under the warehouse root (a shared location on a
+    cluster) is used instead, never a machine-local temporary folder.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        path = os.path.join(warehouse_root(spark), "_checkpoints")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def warehouse_root(spark: SparkSession) -> str:
