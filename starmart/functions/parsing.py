@@ -36,9 +36,12 @@ def strict_short(c: str | Column) -> Column:
 
 
 def strict_date(c: str | Column) -> Column:
-    """Exactly yyyy-MM-dd naming a real day (2009-02-30 is not), else null."""
+    """Exactly yyyy-MM-dd naming a real day (2009-02-30 is not), else null.
+
+    The pattern fixes the shape; the cast then rejects impossible days.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def decimal_text_ok(c: str | Column) -> Column:

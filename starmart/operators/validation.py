@@ -38,36 +38,42 @@ def type_grade_lines(feed: DataFrame) -> DataFrame:
     zero), ``value_2dp`` (the text cut after two decimals, exact enough for
     letter bands), ``attempt_number`` (smallint) and ``error``. Typed columns
     are null on invalid lines; raw text columns are kept with a ``_text`` suffix.
+
+    Each field is parsed once into its own column and the checks read those
+    columns, so no pattern or conversion runs twice per line.
     """
-    gid = parsing.strict_long("grade_id")
-    exam_date = parsing.strict_date("exam_date")
-    v2 = parsing.hundredths_truncated("grade_value")
-    rounded = parsing.round_one_place(v2)
-    attempt = parsing.strict_short("attempt_number")
-    checks = [
-        ("grade_id", gid.isNull()),
-        ("exam_date", exam_date.isNull()),
-        ("grade_value", v2.isNull() | (rounded < 0) | (rounded > 20)),
-        ("exam_type", ~F.coalesce(F.col("exam_type").isin(*schemas.EXAM_TYPES), F.lit(False))),
-        ("attempt_number", attempt.isNull() | (attempt < 1)),
-        ("code", _any_null(("student_code", "course_code", "school_code"))),
-    ]
-    error = _first_error(checks)
-    ok = error.isNull()
-    return feed.select(
+    parsed = feed.select(
         "file_name", "received_at", "line_no", "student_code", "course_code", "school_code",
         "exam_type",
         F.col("grade_id").alias("grade_id_text"),
         F.col("exam_date").alias("exam_date_text"),
         F.col("grade_value").alias("grade_value_text"),
         F.col("attempt_number").alias("attempt_number_text"),
-        F.when(ok, gid).alias("grade_id"),
-        F.when(ok, exam_date).alias("exam_date"),
-        F.when(ok, F.col("grade_value").try_cast("double")).alias("raw_value"),
-        F.when(ok, rounded.cast("decimal(4,1)")).alias("grade_value"),
-        F.when(ok, v2).alias("value_2dp"),
-        F.when(ok, attempt).alias("attempt_number"),
-        error.alias("error"),
+        parsing.strict_long("grade_id").alias("_gid"),
+        parsing.strict_date("exam_date").alias("_date"),
+        parsing.hundredths_truncated("grade_value").alias("_v2"),
+        parsing.strict_short("attempt_number").alias("_att"),
+    ).withColumn("_rounded", parsing.round_one_place(F.col("_v2")))
+    checks = [
+        ("grade_id", F.col("_gid").isNull()),
+        ("exam_date", F.col("_date").isNull()),
+        ("grade_value", F.col("_v2").isNull() | (F.col("_rounded") < 0) | (F.col("_rounded") > 20)),
+        ("exam_type", ~F.coalesce(F.col("exam_type").isin(*schemas.EXAM_TYPES), F.lit(False))),
+        ("attempt_number", F.col("_att").isNull() | (F.col("_att") < 1)),
+        ("code", _any_null(("student_code", "course_code", "school_code"))),
+    ]
+    typed = parsed.withColumn("error", _first_error(checks))
+    ok = F.col("error").isNull()
+    return typed.select(
+        "file_name", "received_at", "line_no", "student_code", "course_code", "school_code",
+        "exam_type", "grade_id_text", "exam_date_text", "grade_value_text", "attempt_number_text",
+        F.when(ok, F.col("_gid")).alias("grade_id"),
+        F.when(ok, F.col("_date")).alias("exam_date"),
+        F.when(ok, F.col("grade_value_text").try_cast("double")).alias("raw_value"),
+        F.when(ok, F.col("_rounded").cast("decimal(4,1)")).alias("grade_value"),
+        F.when(ok, F.col("_v2")).alias("value_2dp"),
+        F.when(ok, F.col("_att")).alias("attempt_number"),
+        "error",
     )
 
 
@@ -79,26 +85,31 @@ def type_student_lines(feed: DataFrame) -> DataFrame:
     (smallint) replace the text columns and are null on invalid lines. Other
     text is kept as delivered, untrimmed.
     """
-    birth = parsing.strict_date("birth_date")
-    hours = parsing.strict_short("study_hours_per_week")
-    snap = parsing.strict_date("snapshot_date")
+    parsed = feed.select(
+        "file_name", "received_at", "line_no", "student_code", "first_name", "last_name",
+        "gender", "city", "parent_education",
+        F.col("snapshot_date").alias("snapshot_date_text"),
+        _any_null(schemas.STUDENT_FEED_FIELDS).alias("_has_null"),
+        parsing.strict_date("birth_date").alias("_birth"),
+        parsing.strict_short("study_hours_per_week").alias("_hours"),
+        parsing.strict_date("snapshot_date").alias("_snap"),
+    )
     checks = [
-        ("null", _any_null(schemas.STUDENT_FEED_FIELDS)),
-        ("birth_date", birth.isNull()),
-        ("study_hours_per_week", hours.isNull()),
-        ("snapshot_date", snap.isNull()),
+        ("null", F.col("_has_null")),
+        ("birth_date", F.col("_birth").isNull()),
+        ("study_hours_per_week", F.col("_hours").isNull()),
+        ("snapshot_date", F.col("_snap").isNull()),
         ("gender", ~F.col("gender").isin(*schemas.GENDERS)),
     ]
-    error = _first_error(checks)
-    ok = error.isNull()
-    return feed.select(
+    typed = parsed.withColumn("error", _first_error(checks))
+    ok = F.col("error").isNull()
+    return typed.select(
         "file_name", "received_at", "line_no", "student_code", "first_name", "last_name",
         "gender", "city", "parent_education",
-        F.when(ok, birth).alias("birth_date"),
-        F.when(ok, hours).alias("study_hours_per_week"),
-        F.when(ok, snap).alias("snapshot_date"),
-        F.col("snapshot_date").alias("snapshot_date_text"),
-        error.alias("error"),
+        F.when(ok, F.col("_birth")).alias("birth_date"),
+        F.when(ok, F.col("_hours")).alias("study_hours_per_week"),
+        F.when(ok, F.col("_snap")).alias("snapshot_date"),
+        "snapshot_date_text", "error",
     )
 
 
