@@ -46,6 +46,13 @@ def calendar_columns(d: Column) -> list[Column]:
     ]
 
 
+def day_count(start_year: int, end_year: int) -> int:
+    """Days from 1 January of ``start_year`` to 31 December of ``end_year`` (0 if reversed)."""
+    if end_year < start_year:
+        return 0
+    return (dt.date(end_year, 12, 31) - dt.date(start_year, 1, 1)).days + 1
+
+
 def calendar(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
     """Every day from 1 January of ``start_year`` to 31 December of ``end_year``.
 
@@ -53,6 +60,6 @@ def calendar(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
     (at most 366 per year), so the result is safe to broadcast in joins.
     """
     first = dt.date(start_year, 1, 1)
-    days = max((dt.date(end_year, 12, 31) - first).days + 1, 0) if end_year >= start_year else 0
+    days = day_count(start_year, end_year)
     d = F.date_add(F.lit(first), F.col("id").cast("int"))
     return spark.range(0, days, 1, numPartitions=1).select(*calendar_columns(d))

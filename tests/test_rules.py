@@ -164,3 +164,16 @@ def test_refused_write_leaves_table_unchanged(spark):
     with pytest.raises(checks.IntegrityError):
         wh.replace("t", spark.createDataFrame([(3,), (3,)], "grade_id long"), refuse)
     assert sorted(r[0] for r in wh.read("t").collect()) == [1, 2]
+
+
+def test_exam_on_change_day_belongs_to_new_version(spark):
+    student = spark.createDataFrame(
+        [(1, "S1", dt.date(2024, 1, 2), dt.date(2024, 1, 6)),
+         (2, "S1", dt.date(2024, 1, 6), schemas.OPEN_END),
+         (3, "S1", dt.date(2024, 1, 3), dt.date(2024, 1, 3))],
+        "student_sk long, student_code string, valid_from date, valid_to date")
+    lines = spark.createDataFrame(
+        [("f", n, "S1", dt.date(2024, 1, d)) for n, d in ((1, 1), (2, 5), (3, 6), (4, 3))],
+        "file_name string, line_no long, student_code string, exam_date date")
+    got = {r["line_no"]: r["student_sk"] for r in facts.attach_version(lines, student, "left").collect()}
+    assert got == {1: None, 2: 1, 3: 2, 4: 1}
