@@ -50,10 +50,10 @@ def version(sk: int, code: str, city: str, start: int, end: int | None, current:
             "valid_to": OPEN if end is None else day(end), "is_current": current}
 
 
-def run_merge(spark, dim_rows: list[dict], lines: list[dict]):
+def run_merge(spark, dim_rows: list[dict], lines: list[dict], **split):
     dim = spark.createDataFrame(dim_rows, schemas.DIM_STUDENT) if dim_rows \
         else scd2.empty_dimension(spark)
-    return scd2.merge_history(dim, spark.createDataFrame(lines, LINE_SCHEMA))
+    return scd2.merge_history(dim, spark.createDataFrame(lines, LINE_SCHEMA), **split)
 
 
 def spans(result) -> list[tuple]:
@@ -134,12 +134,14 @@ LINES = st.lists(st.tuples(st.sampled_from(["S1", "S2", "S3"]), CITIES,
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(LINES, st.booleans())
-def test_matches_sequential_model(spark, raw, with_stored):
+@given(LINES, st.booleans(), st.booleans())
+def test_matches_sequential_model(spark, raw, with_stored, split_hot_keys):
     stored = [version(1, "S1", "A", 0, None, True), version(2, "S2", "B", 2, 4, False),
               version(3, "S2", "C", 4, None, True)] if with_stored else []
     lines = [line(i, code, city, on, hours) for i, (code, city, on, hours) in enumerate(raw)]
-    r = run_merge(spark, stored, lines)
+    # Tiny thresholds make every key with three or more lines a hot key, one line per chunk.
+    split = {"hot_lines": 2, "chunk_lines": 1} if split_hot_keys else {}
+    r = run_merge(spark, stored, lines, **split)
     expected, actions = apply_lines(stored, lines, fail_on_conflict=False)
     got_actions = [x["action"] for x in r.lines.orderBy("received_at").collect()]
     assert got_actions == actions
@@ -151,6 +153,18 @@ def test_matches_sequential_model(spark, raw, with_stored):
     assert sorted(map(key, [x.asDict() for x in r.dimension.collect()])) == sorted(map(key, expected))
 
 
+def test_hot_key_chunks_give_the_same_history(spark):
+    lines = [line(i, "S1", "ABCA"[i % 4] if i % 3 else "A", i // 2) for i in range(12)]
+    lines += [line(20 + i, "S2", "X", i) for i in range(2)]
+    lines.append(line(40, "S1", "B", 1))
+    plain = run_merge(spark, [], lines)
+    split = run_merge(spark, [], lines, hot_lines=3, chunk_lines=1)
+    assert spans(plain) == spans(split)
+    assert plain.lines.orderBy("received_at").collect() == split.lines.orderBy("received_at").collect()
+    expected, actions = apply_lines([], lines, fail_on_conflict=False)
+    assert [x["action"] for x in split.lines.orderBy("received_at").collect()] == actions
+
+
 def test_model_raises_on_conflict():
     with pytest.raises(Conflict):
         apply_lines([], [line(1, "S1", "A", 5), line(2, "S1", "B", 1)])
