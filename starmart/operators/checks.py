@@ -108,19 +108,27 @@ def no_overlap(dim: DataFrame, key: str = "student_code", sk: str = "student_sk"
     """Versions that are inverted, or share a day with another non-empty,
     non-inverted version of the same key. Empty versions never violate.
 
-    Sorted by start within each key, a version overlaps an earlier one when
-    the largest end before it is past its start, and a later one when the
-    next start is before its end; this finds nested versions too.
+    A proper version [s, e) overlaps another one exactly when another version
+    starts on the same day s, or a version starting earlier ends after s, or
+    the next later start is before e. So only one row per (key, start day) is
+    needed: its row count, its largest end, and across a key's start days the
+    largest earlier end and the next start. Nested versions are found too, and
+    no key is ever sorted row by row in one task.
     """
     s, e = F.col(start), F.col(end)
     inverted = dim.where(e < s).select(sk, key, F.lit("inverted").alias("problem"))
     # A null code names no student, so it pairs with nothing.
     proper = dim.where((s < e) & F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(s, e, F.col(sk))
-    max_end_before = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead(s).over(w)
-    overlaps = (proper.withColumn("_me", max_end_before).withColumn("_ns", next_start)
-                .where((F.col("_me") > s) | (F.col("_ns") < e))
+    days = (proper.groupBy(key, start)
+            .agg(F.count(F.lit(1)).alias("_n"), F.max(end).alias("_max_end")))
+    by_start = Window.partitionBy(key).orderBy(start)
+    days = (days.withColumn("_end_before", F.max("_max_end").over(
+                by_start.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_next_start", F.lead(start).over(by_start))
+            .select(key, start, "_n", "_end_before", "_next_start"))
+    flagged = proper.join(days, [key, start])
+    overlaps = (flagged.where((F.col("_n") > 1) | (F.col("_end_before") > s)
+                              | (F.col("_next_start") < e))
                 .select(sk, key, F.lit("overlap").alias("problem")))
     return inverted.unionByName(overlaps)
 

@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -177,3 +179,24 @@ def test_exam_on_change_day_belongs_to_new_version(spark):
         "file_name string, line_no long, student_code string, exam_date date")
     got = {r["line_no"]: r["student_sk"] for r in facts.attach_version(lines, student, "left").collect()}
     assert got == {1: None, 2: 1, 3: 2, 4: 1}
+
+
+INTERVALS = st.lists(st.tuples(st.sampled_from(["S1", "S2"]), st.integers(0, 6), st.integers(0, 6)),
+                     min_size=1, max_size=12)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(INTERVALS)
+def test_overlap_check_matches_brute_force(spark, raw):
+    base = dt.date(2024, 1, 1)
+    rows = [(i + 1, code, base + dt.timedelta(days=a), base + dt.timedelta(days=b))
+            for i, (code, a, b) in enumerate(raw)]
+    expected = set()
+    for sk, code, f, t in rows:
+        if t < f:
+            expected.add((sk, "inverted"))
+        elif f < t and any(o_sk != sk and o_code == code and o_f < o_t and o_f < t and f < o_t
+                           for o_sk, o_code, o_f, o_t in rows):
+            expected.add((sk, "overlap"))
+    dim = spark.createDataFrame(rows, "student_sk long, student_code string, valid_from date, valid_to date")
+    assert {(r["student_sk"], r["problem"]) for r in checks.no_overlap(dim).collect()} == expected
