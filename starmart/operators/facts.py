@@ -66,8 +66,9 @@ def lookup_keys(lines: DataFrame, course: DataFrame, school: DataFrame,
 
     ``how='left'`` keeps every line, with null keys where nothing matched.
     """
-    c = course.select("course_code", "course_sk").dropDuplicates(["course_code"])
-    k = school.select("school_code", "school_sk").dropDuplicates(["school_code"])
+    # Codes should be unique; if one repeats, its smallest key is used, every time.
+    c = course.groupBy("course_code").agg(F.min("course_sk").alias("course_sk"))
+    k = school.groupBy("school_code").agg(F.min("school_sk").alias("school_sk"))
     return (lines.join(c, "course_code", how).join(k, "school_code", how)
             .join(_calendar_days(calendar), "exam_date", how))
 
@@ -104,7 +105,9 @@ def new_facts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     first = (candidates.groupBy("grade_id")
              .agg(F.min_by(F.struct(*payload), F.struct(*ORDER)).alias("_r"))
              .select("grade_id", "_r.*"))
-    known = stored.select("grade_id").where(F.col("grade_id").isNotNull())
+    # Distinct ids: stored repeats of one id collapse map-side, and the result is
+    # already hashed on grade_id, which the anti-join reuses.
+    known = stored.select("grade_id").where(F.col("grade_id").isNotNull()).distinct()
     return first.join(known, "grade_id", "left_anti")
 
 
