@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The DuckDB statement for job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_queries() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     """Every available DuckDB statement by job name."""
     out = {}
     for entry in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
