@@ -8,7 +8,7 @@ when any new violation appears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -39,6 +39,22 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def outside_domain(column: str, allowed: tuple[str, ...]) -> Column:
+    """True where a non-null value is outside the allowed set."""
+    c = F.col(column)
+    return c.isNotNull() & ~c.isin(*allowed)
+
+
+def grade_out_of_range() -> Column:
+    g = F.col("grade_value")
+    return g.isNotNull() & ((g < 0) | (g > 20))
+
+
+def attempt_out_of_range() -> Column:
+    a = F.col("attempt_number")
+    return a.isNotNull() & (a < 1)
+
+
 def not_null(table: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, null_count) for columns holding nulls.
 
@@ -53,23 +69,20 @@ def not_null(table: DataFrame, table_name: str) -> DataFrame:
 
 def domain(table: DataFrame, table_name: str, column: str, allowed: tuple[str, ...]) -> DataFrame:
     """Rows whose value is outside the allowed set (nulls are not violations)."""
-    c = F.col(column)
-    return (table.where(c.isNotNull() & ~c.isin(*allowed))
+    return (table.where(outside_domain(column, allowed))
             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                     F.col(FIRST_COLUMN[table_name]).cast("bigint").alias("row_id"),
-                    c.cast("string").alias("value")))
+                    F.col(column).cast("string").alias("value")))
 
 
 def range_violations(fact: DataFrame) -> DataFrame:
     """Grades outside 0..20 and attempts below 1, one row per fact and column."""
-    g = F.col("grade_value")
-    a = F.col("attempt_number")
-    grades = fact.where(g.isNotNull() & ((g < 0) | (g > 20))).select(
+    grades = fact.where(grade_out_of_range()).select(
         F.lit("grade_value").alias("column_name"), F.col("grade_id").alias("row_id"),
-        g.cast("string").alias("value"))
-    attempts = fact.where(a.isNotNull() & (a < 1)).select(
+        F.col("grade_value").cast("string").alias("value"))
+    attempts = fact.where(attempt_out_of_range()).select(
         F.lit("attempt_number").alias("column_name"), F.col("grade_id").alias("row_id"),
-        a.cast("string").alias("value"))
+        F.col("attempt_number").cast("string").alias("value"))
     return grades.unionByName(attempts)
 
 
@@ -141,26 +154,47 @@ def one_current(dim: DataFrame, key: str = "student_code") -> DataFrame:
 
 
 
+def _row_rule_counts(table: DataFrame, name: str) -> DataFrame:
+    """Counts of the row-level rules of one table in a single pass: columns
+    holding nulls, rows outside a domain, and (facts) values out of range."""
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in table.columns]
+    domain_cols = [col for (t, col) in DOMAINS if t == name]
+    aggs += [F.count_if(outside_domain(col, DOMAINS[(name, col)])).alias(f"_domain_{col}")
+             for col in domain_cols]
+    if name == "fact_grades":
+        aggs.append((F.count_if(grade_out_of_range()) + F.count_if(attempt_out_of_range()))
+                    .alias("_range"))
+    counts = table.agg(*aggs)
+    nulls = sum((F.col(f"_null_{c}") > 0).cast("bigint") for c in table.columns)
+
+    def entry(check: str, count: Column) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(name).alias("table_name"),
+                        count.cast("bigint").alias("violations"))
+
+    out = [entry("not_null", nulls)]
+    if domain_cols:
+        out.append(entry("domain", sum(F.col(f"_domain_{col}") for col in domain_cols)))
+    if name == "fact_grades":
+        out.append(entry("range", F.col("_range")))
+    return counts.select(F.explode(F.array(*out)).alias("r")).select("r.*")
+
+
 def gate(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Violation counts per check and table, zero counts included.
 
-    Columns: check_name, table_name, violations, passed.
+    Columns: check_name, table_name, violations, passed. Row-level rules read
+    each table once; keys and uniqueness need their own joins and groupings.
     """
     school, course = tables["dim_school"], tables["dim_course"]
     student, fact = tables["dim_student"], tables["fact_grades"]
-    rows = []
+    rows = [_row_rule_counts(tables[name], name)
+            for name in ("dim_school", "dim_course", "dim_student", "fact_grades")]
 
-    def add(check: str, table: str, df: DataFrame, count_col: str | None = None) -> None:
-        n = F.count(F.lit(1)) if count_col is None else F.sum(count_col)
-        rows.append(df.agg(F.coalesce(n.cast("bigint"), F.lit(0).cast("bigint")).alias("v"))
+    def add(check: str, table: str, df: DataFrame) -> None:
+        rows.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
                     .select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                            F.col("v").alias("violations")))
+                            "violations"))
 
-    for name in ("dim_school", "dim_course", "dim_student", "fact_grades"):
-        add("not_null", name, not_null(tables[name], name))
-    for (name, col), allowed in DOMAINS.items():
-        add("domain", name, domain(tables[name], name, col, allowed))
-    add("range", "fact_grades", range_violations(fact))
     add("foreign_keys", "fact_grades", foreign_keys(fact, student, course, school, calendar))
     for name, cols in UNIQUE.items():
         add("unique", name, union_all([unique(tables[name], name, c) for c in cols]))
