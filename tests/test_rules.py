@@ -200,3 +200,14 @@ def test_overlap_check_matches_brute_force(spark, raw):
             expected.add((sk, "overlap"))
     dim = spark.createDataFrame(rows, "student_sk long, student_code string, valid_from date, valid_to date")
     assert {(r["student_sk"], r["problem"]) for r in checks.no_overlap(dim).collect()} == expected
+
+
+def test_late_snapshot_leaves_fact_on_old_version_and_drift_reports_it(spark):
+    student = spark.createDataFrame(
+        [(1, "S1", dt.date(2024, 1, 1), dt.date(2024, 1, 5)),
+         (2, "S1", dt.date(2024, 1, 5), schemas.OPEN_END)],
+        "student_sk long, student_code string, valid_from date, valid_to date")
+    # A fact loaded before the second snapshot arrived, still pointing at version 1.
+    fact = spark.createDataFrame([(10, 1, 20240107)], "grade_id long, student_sk long, exam_date_sk int")
+    got = [(r["grade_id"], r["stored_sk"], r["expected_sk"]) for r in facts.version_drift(fact, student).collect()]
+    assert got == [(10, 1, 2)]
