@@ -31,33 +31,34 @@ def _calendar_days(calendar: DataFrame) -> DataFrame:
 
 
 def attach_version(lines: DataFrame, student: DataFrame, how: str = "inner",
-                   date_col: str = "exam_date", keep: tuple[str, ...] = (),
-                   line_id: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+                   date_col: str = "exam_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the student version in force on each line's date.
 
     A version matches when its code equals the line's exactly and
     valid_from <= date < valid_to; with several, the latest valid_from and
     then the largest key wins. ``how='left'`` keeps unmatched lines with a
-    null ``student_sk``. Lines must be unique on ``line_id``.
+    null ``student_sk``.
 
-    The join hashes on student_code; the tie-break window is partitioned by
-    (student_code, *line_id), which the join's partitioning already
-    satisfies, so it adds no shuffle.
+    Each distinct (student, day) is resolved once: the interval join runs on
+    those pairs (hashing on the code, the interval as a residual condition),
+    so its candidate pairs are days x versions per student, never lines x
+    versions, even for a student with a huge number of lines. The lines then
+    join the answers on (code, day), a plain equi-join.
     """
+    code, d = F.col("student_code"), F.col(date_col)
+    probes = lines.select(code, d).where(code.isNotNull() & d.isNotNull()).distinct()
     v = student.select(F.col("student_code").alias("_v_code"), "student_sk",
                        F.col("valid_from").alias("_v_from"), F.col("valid_to").alias("_v_to"),
                        *[F.col(c).alias(f"_v_{c}") for c in keep])
-    d = F.col(date_col)
-    cond = ((F.col("student_code") == F.col("_v_code"))
-            & (F.col("_v_from") <= d) & (d < F.col("_v_to")))
-    joined = lines.join(v, cond, "left" if how == "left" else "inner")
-    pick = Window.partitionBy("student_code", *line_id).orderBy(
+    cond = (code == F.col("_v_code")) & (F.col("_v_from") <= d) & (d < F.col("_v_to"))
+    pick = Window.partitionBy("student_code", date_col).orderBy(
         F.col("_v_from").desc_nulls_last(), F.col("student_sk").desc_nulls_last())
-    out = (joined.withColumn("_rank", F.row_number().over(pick))
-           .where(F.col("_rank") == 1).drop("_rank", "_v_code", "_v_from", "_v_to"))
-    for c in keep:
-        out = out.withColumnRenamed(f"_v_{c}", c)
-    return out
+    answers = (probes.join(v, cond, "inner")
+               .withColumn("_rank", F.row_number().over(pick))
+               .where(F.col("_rank") == 1)
+               .select("student_code", date_col, "student_sk",
+                       *[F.col(f"_v_{c}").alias(c) for c in keep]))
+    return lines.join(answers, ["student_code", date_col], "left" if how == "left" else "inner")
 
 
 def lookup_keys(lines: DataFrame, course: DataFrame, school: DataFrame,
@@ -159,8 +160,7 @@ def version_drift(fact: DataFrame, student: DataFrame) -> DataFrame:
              .dropDuplicates(["grade_id", "student_sk", "exam_date_sk"])
              .join(pointed, "student_sk")
              .withColumnRenamed("student_sk", "stored_sk"))
-    expected = attach_version(facts, student, "left",
-                              line_id=("grade_id", "stored_sk", "exam_date_sk"))
+    expected = attach_version(facts, student, "left")
     expected = expected.withColumnRenamed("student_sk", "expected_sk")
     return (expected.where(F.col("expected_sk").isNull()
                            | (F.col("expected_sk") != F.col("stored_sk")))
