@@ -40,3 +40,22 @@ def test_filter_reaches_scan(spark):
     df = history.scd2_as_of(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(valid_from), IsNotNull(valid_to), LessThanOrEqual(valid_from," in plan
+
+
+@pytest.mark.parametrize("job", [loading.fact_load, loading.fact_unresolved, history.scd2_as_of,
+                                 loading.point_in_time_join, integrity.integrity_gate],
+                         ids=lambda j: j.__name__)
+def test_same_result_without_broadcasts(spark, job):
+    from starmart.plans.sql import statement
+    from tests.compare import assert_same
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        root = data_dir("sf0.01")
+        assert_same(job(spark, root), statement(job.__name__), root)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
