@@ -28,10 +28,12 @@ def strict_integer(c: str | Column, sql_type: str) -> Column:
 
 
 def strict_long(c: str | Column) -> Column:
+    """An optional '-' and digits that fit a long, else null."""
     return strict_integer(c, "bigint")
 
 
 def strict_short(c: str | Column) -> Column:
+    """An optional '-' and digits that fit a smallint, else null."""
     return strict_integer(c, "smallint")
 
 

@@ -33,6 +33,7 @@ FIRST_COLUMN = {"dim_school": "school_sk", "dim_course": "course_sk",
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -46,11 +47,13 @@ def outside_domain(column: str, allowed: tuple[str, ...]) -> Column:
 
 
 def grade_out_of_range() -> Column:
+    """True where a grade lies outside 0..20 (nulls pass)."""
     g = F.col("grade_value")
     return g.isNotNull() & ((g < 0) | (g > 20))
 
 
 def attempt_out_of_range() -> Column:
+    """True where an attempt number is below 1 (nulls pass)."""
     a = F.col("attempt_number")
     return a.isNotNull() & (a < 1)
 

@@ -20,6 +20,7 @@ FEED_TABLES = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Where the table called ``name`` lives under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -55,6 +55,7 @@ class FactSink:
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, sink: FactSink,
           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) the grade stream from the landing folder into ``sink``."""
     stream = (spark.readStream.schema(schemas.feed_schema("grade"))
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))

@@ -49,7 +49,8 @@ class HistorySink:
 
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, initial: DataFrame,
-          files_per_batch: int = 1, available_now: bool = True) -> tuple[StreamingQuery, HistorySink]:
+          files_per_batch: int = 1,
+          available_now: bool = True) -> tuple[StreamingQuery, HistorySink]:
     """Start (or resume) the stream; returns the query and its sink."""
     sink = HistorySink(spark, state_dir)
     sink.initialise(initial)
