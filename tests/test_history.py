@@ -93,6 +93,14 @@ def test_backdated_change_conflicts(spark):
         scd2.require_no_conflict(r)
 
 
+def test_strict_mode_refuses_replays(spark):
+    lines = [line(1, "S1", "A", 1), line(2, "S1", "B", 5), line(3, "S1", "A", 1)]
+    r = run_merge(spark, [], lines)
+    scd2.require_no_conflict(r)
+    with pytest.raises(scd2.ConflictingSnapshot):
+        scd2.require_no_conflict(r, on_stale="error")
+
+
 def test_revert_makes_three_versions(spark):
     r = run_merge(spark, [], [line(1, "S1", "A", 1), line(2, "S1", "B", 5), line(3, "S1", "A", 9)])
     assert [s[1] for s in spans(r)] == ["A", "B", "A"]
