@@ -14,6 +14,7 @@ from starmart import schemas
 from starmart.functions import grading, stats
 from starmart.functions.calendar import calendar
 from starmart.operators import checks, facts, scd1, validation
+from starmart.operators.keys import assign_keys
 from starmart.plans.warehouse import Warehouse
 
 LOAD_TS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -211,3 +212,12 @@ def test_late_snapshot_leaves_fact_on_old_version_and_drift_reports_it(spark):
     fact = spark.createDataFrame([(10, 1, 20240107)], "grade_id long, student_sk long, exam_date_sk int")
     got = [(r["grade_id"], r["stored_sk"], r["expected_sk"]) for r in facts.version_drift(fact, student).collect()]
     assert got == [(10, 1, 2)]
+
+
+def test_assign_keys_are_consecutive_and_ordered(spark):
+    # Rows spread over many partitions, in scrambled order.
+    rows = spark.range(0, 5000, 1, numPartitions=13).select(
+        ((F.col("id") * 7919) % 5000).alias("pos"))
+    out = assign_keys(rows, [F.col("pos")], "k", 41, "bigint").collect()
+    pairs = sorted((r["pos"], r["k"]) for r in out)
+    assert [k for _, k in pairs] == list(range(42, 42 + 5000))
