@@ -15,7 +15,10 @@ from starmart.functions import grading, stats
 from starmart.functions.calendar import calendar
 from starmart.operators import checks, facts, scd1, validation
 from starmart.operators.keys import assign_keys
+from starmart.plans.ingest import feed_file_validation, write_rejected_files
 from starmart.plans.warehouse import Warehouse
+from starmart.session import fresh_folder
+from tests.conftest import data_dir
 
 LOAD_TS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -221,3 +224,12 @@ def test_assign_keys_are_consecutive_and_ordered(spark):
     out = assign_keys(rows, [F.col("pos")], "k", 41, "bigint").collect()
     pairs = sorted((r["pos"], r["k"]) for r in out)
     assert [k for _, k in pairs] == list(range(42, 42 + 5000))
+
+
+def test_rejected_file_list_is_written(spark):
+    root = data_dir("sf0.001")
+    verdicts = feed_file_validation(spark, root)
+    path = fresh_folder(spark, "rejected")
+    write_rejected_files(verdicts, path)
+    written = spark.read.parquet(path)
+    assert written.count() == verdicts.where(~F.col("accepted")).count() > 0
