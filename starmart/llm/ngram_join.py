@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from starmart.llm.common import map_texts, stored
 from starmart.llm.components import components
 
-#: Counters of the tables that Python steps look hashes up in: 16 million, whatever the corpus.
-TABLE_BITS = 24
+#: Python steps look hashes up in tables of fixed size, whatever the corpus: 4 million
+#: frequencies (8 MB), and 16 million bits (2 MB) that say which hashes are wanted.
+FREQUENCY_BITS, WANTED_BITS = 22, 24
 _SLICE = 1 << 18
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -58,21 +59,21 @@ def set_key(grams: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64)) if len(grams) else None
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def tally(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def tally(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
     """Count hashes in a table of fixed size, over all rows.
 
     ``hashes_of`` turns an Arrow batch into an array of 64-bit hashes. Each task
     counts in its own table and sends it in compressed slices.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.uint32)
+        table = np.zeros(1 << bits, np.uint32)
         for b in batches:
             for at in range(0, b.num_rows, 500):
-                slots, n = np.unique(_slots(hashes_of(b.slice(at, 500))), return_counts=True)
+                slots, n = np.unique(_slots(hashes_of(b.slice(at, 500)), bits), return_counts=True)
                 table[slots] += n.astype(np.uint32)
         part = TaskContext.get().partitionId() % 64
         for at in range(0, len(table), _SLICE):
@@ -95,12 +96,29 @@ def tally(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) ->
     # Tasks' slices are added in two steps, so that no task gets one from every other task.
     sums = (rows.mapInArrow(count, schema).groupBy("at", "part").applyInArrow(add, schema)
             .groupBy("at").applyInArrow(add, schema))
-    table = np.zeros(1 << TABLE_BITS, np.uint32)
+    table = np.zeros(1 << bits, np.uint32)
     for r in sums.collect():
         table[r["at"]:r["at"] + _SLICE] = np.frombuffer(zlib.decompress(r["counts"]), np.uint32)
     return table
 
 
+def frequencies(texts: DataFrame, n: int) -> np.ndarray:
+    """How frequent n-grams are: logarithms, by the first bits of an n-gram's hash."""
+    counts = tally(texts, lambda b: np.concatenate(
+        [shingles(t, n) for t in b.column(0).to_pylist()] or [np.array([], np.uint64)]), FREQUENCY_BITS)
+    return (np.log2(counts + 1.0) * 2000).astype(np.uint16)
+
+
+def wanted_hashes(rows: DataFrame) -> np.ndarray:
+    """A bit for each hash in a column; others may have it too, so a join must follow."""
+    return np.packbits(tally(rows, lambda b: b.column(0).to_numpy(), WANTED_BITS) > 0)
+
+
+def is_wanted(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = _slots(hashes, WANTED_BITS)
+    return (table[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+
+
 def _required(percent: int, size: Column | int) -> Column | int:
     """Least overlap of a set with one that is similar enough: percent * size / 100, rounded up."""
     return (percent * size + 99) // 100 if isinstance(size, int) else F.ceil(size * percent / 100)
@@ -141,10 +159,10 @@ class NgramJoin:
                     if key is None or key in seen:
                         continue
                     seen.add(key)
-                    order = np.lexsort((s, frequency.value[_slots(s)]))
+                    order = np.lexsort((s, frequency.value[_slots(s, FREQUENCY_BITS)]))
                     mine = s[order[:len(s) - _required(percent, len(s)) + 1]]
                     if wanted is not None:
-                        mine = mine[wanted.value[_slots(mine)]]
+                        mine = mine[is_wanted(wanted.value, mine)]
                     rows.append(np.full(len(mine), i))
                     grams.append(mine.view(np.int64))
                     keys.append(np.full(len(mine), key))
@@ -159,12 +177,11 @@ class NgramJoin:
     def shared_grams(self) -> DataFrame:
         """The rare n-grams that two or more sets have, with ``partner``, the smallest of the sets."""
         text = self.docs.select(F.col(self.text_col).alias("text"))
-        n, broadcast = self.n, self.spark.sparkContext.broadcast  # tables of fixed size
-        frequency = broadcast(tally(text, lambda b: np.concatenate(
-            [shingles(t, n) for t in b.column(0).to_pylist()] or [np.array([], np.uint64)])))
+        broadcast = self.spark.sparkContext.broadcast  # tables of fixed size
+        frequency = broadcast(frequencies(text, self.n))
         shared = stored(self._rare(frequency, None).groupBy("gram").agg(
             F.min("key").alias("partner"), F.max("key").alias("last")).where("partner < last").drop("last"))
-        wanted = broadcast(tally(shared.select("gram"), lambda b: b.column(0).to_numpy()) > 0)
+        wanted = broadcast(wanted_hashes(shared.select("gram")))
         return stored(self._rare(frequency, wanted).join(shared, "gram").distinct())
 
     def _can_reach(self, a: Column, b: Column, count: Column) -> Column:
@@ -181,7 +198,7 @@ class NgramJoin:
         pairs = stored(pairs)
         n = self.n
         named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = self.spark.sparkContext.broadcast(tally(named, lambda b: b.column(0).to_numpy()) > 0)
+        wanted = self.spark.sparkContext.broadcast(wanted_hashes(named))
         fields = [T.StructField("key", T.LongType()), T.StructField("grams", T.ArrayType(T.LongType(), False))]
 
         def make():
@@ -190,7 +207,7 @@ class NgramJoin:
                 for i, text in enumerate(texts):
                     s = shingles(text, n)
                     key = set_key(s)
-                    if key is not None and wanted.value[_slots(np.array([key]))[0]]:
+                    if key is not None and is_wanted(wanted.value, np.array([key]))[0]:
                         rows.append(i)
                         keys.append(key)
                         sets.append(s.view(np.int64))
