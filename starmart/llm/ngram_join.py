@@ -8,7 +8,7 @@ pair whose count cannot reach what the two sizes require is discarded; the rest
 compared in full.
 
 Groups of near copies would still give a pair for every two members. So the matrix is
-multiplied in two blocks of pairs: first each document with one partner, and then only
+multiplied in blocks of pairs: first each document with a few partners, and at last all
 documents that are not connected yet, which is enough to find every component.
 """
 
@@ -28,11 +28,14 @@ from pyspark.sql import types as T
 from starmart.llm.common import map_texts, stored
 from starmart.llm.components import components
 
-#: Python steps look hashes up in tables of fixed size, whatever the corpus: 4 million
-#: frequencies (8 MB), and 16 million bits (2 MB) that say which hashes are wanted.
-FREQUENCY_BITS, WANTED_BITS = 22, 24
+#: Python steps look hashes up in tables of fixed size, whatever the corpus: 16 million
+#: frequencies (16 MB), and 16 million bits (2 MB) that say which hashes are wanted.
+FREQUENCY_BITS, WANTED_BITS = 24, 24
 _SLICE = 1 << 18
 
+#: Blocks of pairs in which sets meet a few partners only, and how many each meets in one.
+BLOCKS, PARTNERS = 2, 6
+
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -106,7 +109,7 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
     """How frequent n-grams are: logarithms, by the first bits of an n-gram's hash."""
     counts = tally(texts, lambda b: np.concatenate(
         [shingles(t, n) for t in b.column(0).to_pylist()] or [np.array([], np.uint64)]), FREQUENCY_BITS)
-    return (np.log2(counts + 1.0) * 2000).astype(np.uint16)
+    return (np.log2(counts + 1.0) * 7.9).astype(np.uint8)
 
 
 def wanted_hashes(rows: DataFrame) -> np.ndarray:
@@ -130,92 +133,98 @@ class NgramJoin:
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, n: int, percent: int):
         self.docs, self.id_col, self.text_col, self.n, self.percent = docs, id_col, text_col, n, percent
         self.spark = docs.sparkSession
-        fields = [T.StructField("n_shingles", T.LongType()), T.StructField("key", T.LongType())]
+        frequency = self.spark.sparkContext.broadcast(
+            frequencies(docs.select(F.col(text_col).alias("text")), n))  # a table of fixed size
+        fields = [T.StructField("n_shingles", T.LongType()), T.StructField("key", T.LongType()),
+                  T.StructField("last", T.LongType()), T.StructField("rare", T.ArrayType(T.LongType(), False))]
 
         def make():
             def step(texts):
-                sets = [shingles(t, n) for t in texts]
-                return list(range(len(texts))), [pa.array([len(s) for s in sets], pa.int64()),
-                                                 pa.array([set_key(s) for s in sets], pa.int64())]
-            return step
-
-        self.sizes = stored(map_texts(docs, id_col, text_col, fields, make))
-        #: One document for each distinct set.
-        self.sets = stored(self.sizes.where("key IS NOT NULL").groupBy("key").agg(
-            F.min("id").alias("id"), F.first("n_shingles").alias("size")))
-
-    def _rare(self, frequency, wanted) -> DataFrame:
-        """``gram, key, size``: every document's rarest n-grams, as many as it needs to
-        share one with any document similar enough. With ``wanted``, only those in that table."""
-        n, percent = self.n, self.percent
-        fields = [T.StructField(c, T.LongType()) for c in ("gram", "key", "size")]
-
-        def make():
-            def step(texts):
-                rows, grams, keys, sizes, seen = [], [], [], [], set()
-                for i, text in enumerate(texts):
+                sizes, keys, lasts, rare = [], [], [], []
+                for text in texts:
                     s = shingles(text, n)
-                    key = set_key(s)
-                    if key is None or key in seen:
-                        continue
-                    seen.add(key)
-                    order = np.lexsort((s, frequency.value[_slots(s, FREQUENCY_BITS)]))
-                    mine = s[order[:len(s) - _required(percent, len(s)) + 1]]
-                    if wanted is not None:
-                        mine = mine[is_wanted(wanted.value, mine)]
-                    rows.append(np.full(len(mine), i))
-                    grams.append(mine.view(np.int64))
-                    keys.append(np.full(len(mine), key))
-                    sizes.append(np.full(len(mine), len(s)))
-                if not rows:
-                    return [], [pa.array([], pa.int64())] * 3
-                return np.concatenate(rows), [pa.array(np.concatenate(c)) for c in (grams, keys, sizes)]
+                    often = frequency.value[_slots(s, FREQUENCY_BITS)].astype(np.uint64)
+                    rank = often << np.uint64(55) | s >> np.uint64(9)
+                    order = np.argsort(rank)[:len(s) - _required(percent, len(s)) + 1]
+                    sizes.append(len(s))
+                    keys.append(set_key(s))
+                    lasts.append(int(rank[order[-1]]) if len(s) else None)
+                    rare.append(s[order].view(np.int64))
+                return list(range(len(texts))), [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                                                 pa.array(lasts, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
             return step
 
-        return map_texts(self.docs, self.id_col, self.text_col, fields, make).drop("id")
+        #: Every document's number of n-grams, its set's key and its rarest n-grams, rarest first: as
+        #: many as it needs to share one with any set similar enough. ``last`` is the rank of the last.
+        self.rows = stored(map_texts(docs, id_col, text_col, fields, make))
+        #: One document for each distinct set.
+        self.sets = stored(self.rows.where("key IS NOT NULL").groupBy("key").agg(
+            F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("last").alias("last")))
 
     def shared_grams(self) -> DataFrame:
-        """The rare n-grams that two or more sets have, with ``partner``, the smallest of the sets."""
-        text = self.docs.select(F.col(self.text_col).alias("text"))
-        broadcast = self.spark.sparkContext.broadcast  # tables of fixed size
-        frequency = broadcast(frequencies(text, self.n))
-        shared = stored(self._rare(frequency, None).groupBy("gram").agg(
-            F.min("key").alias("partner"), F.max("key").alias("last")).where("partner < last").drop("last"))
-        wanted = broadcast(wanted_hashes(shared.select("gram")))
-        return stored(self._rare(frequency, wanted).join(shared, "gram").distinct())
-
-    def _can_reach(self, a: Column, b: Column, count: Column) -> Column:
-        """Whether two sets of sizes a and b that share ``count`` rare n-grams may be similar enough.
-
-        The set whose rarest n-grams end first shares no more than those and all its others.
+        """``gram, key, place``: the rare n-grams that two or more sets have, and their place in
+        the set's ranking."""
+        shared = stored(self.rows.where("key IS NOT NULL").select("key", F.explode("rare").alias("gram"))
+                        .groupBy("gram").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                        .where("least < most").select("gram"))
+        wanted = self.spark.sparkContext.broadcast(wanted_hashes(shared))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                for at in range(0, b.num_rows, 1000):
+                    part = b.slice(at, 1000)
+                    grams = part.column(1).flatten().to_numpy()
+                    sizes = part.column(1).value_lengths().to_numpy()
+                    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    kept = is_wanted(wanted.value, grams)
+                    keys = np.repeat(part.column(0).to_numpy(), sizes)
+                    yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (keys, grams, place)],
+                                                     ["key", "gram", "place"])
+
+        rare = self.rows.where("key IS NOT NULL").select("key", "rare").mapInArrow(keep, "key long, gram long, place long")
+        return stored(rare.join(shared, "gram").distinct())
+
+    def candidates(self, matches: DataFrame) -> DataFrame:
+        """Pairs that may be similar enough: ``a, b, n``, n being the rare n-grams they share.
+
+        ``matches`` has a row ``a, b, place_a, place_b`` for each of those. What else two
+        sets can share lies behind the last match in both rankings, and behind all of
+        the rarest n-grams of the set whose ranking stops first.
         """
-        needed = F.ceil((a + b) * self.percent / (100 + self.percent))
-        rest = F.greatest(_required(self.percent, a), _required(self.percent, b)) - 1
-        return count + rest >= needed
+        a = self.sets.select(F.col("key").alias("a"), F.col("size").alias("size_a"), F.col("last").alias("last_a"))
+        b = self.sets.select(F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("last").alias("last_b"))
+        counted = matches.groupBy("a", "b").agg(
+            F.count(F.lit(1)).alias("n"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b"))
+
+        def left(side: str, first: Column) -> Column:
+            size = F.col(f"size_{side}")
+            return F.when(first, _required(self.percent, size) - 1).otherwise(size - F.col(f"place_{side}") - 1)
+
+        rest = F.least(left("a", F.col("last_a") <= F.col("last_b")), left("b", F.col("last_b") <= F.col("last_a")))
+        needed = F.ceil((F.col("size_a") + F.col("size_b")) * self.percent / (100 + self.percent))
+        return counted.join(a, "a").join(b, "b").where(F.col("n") + rest >= needed).select("a", "b", "n")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of set keys that are similar enough, as documents ``a, b``."""
         pairs = stored(pairs)
         n = self.n
-        named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = self.spark.sparkContext.broadcast(wanted_hashes(named))
-        fields = [T.StructField("key", T.LongType()), T.StructField("grams", T.ArrayType(T.LongType(), False))]
-
-        def make():
-            def step(texts):
-                rows, keys, sets = [], [], []
-                for i, text in enumerate(texts):
-                    s = shingles(text, n)
-                    key = set_key(s)
-                    if key is not None and is_wanted(wanted.value, np.array([key]))[0]:
-                        rows.append(i)
-                        keys.append(key)
-                        sets.append(s.view(np.int64))
-                return rows, [pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
-            return step
-
-        whole = map_texts(self.docs, self.id_col, self.text_col, fields, make)
-        whole = whole.join(self.sets.select("id", "key"), ["id", "key"]).join(named, "key")
+        named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(
+            self.sets.select("key", "id"), "key")
+        wanted = self.spark.sparkContext.broadcast(wanted_hashes(named.select(F.xxhash64("id"))))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                for at in range(0, b.num_rows, 500):
+                    part = b.slice(at, 500)
+                    part = part.filter(pa.array(is_wanted(wanted.value, part.column(2).to_numpy())))
+                    sets = [shingles(t, n) for t in part.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array([set_key(s) for s in sets], pa.int64()),
+                         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "key", "grams"])
+
+        kind = self.sets.schema["id"].dataType.simpleString()
+        whole = (self.docs.select(self.id_col, self.text_col, F.xxhash64(self.id_col))
+                 .mapInArrow(keep, f"id {kind}, key long, grams array<long>").join(named, ["id", "key"]))
         left = whole.select(F.col("key").alias("a"), F.col("id").alias("id_a"), F.col("grams").alias("grams_a"))
         right = whole.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("grams").alias("grams_b"))
         both = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -226,27 +235,51 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """``node, component`` of every document whose set is linked to another set."""
         shared = self.shared_grams()
-        size = self.sets.select(F.col("key").alias("partner"), F.col("size").alias("partner_size"))
-        first = (shared.where("key != partner").groupBy("key", "partner", "size").agg(F.count(F.lit(1)).alias("n"))
-                 .join(size, "partner").where(self._can_reach(F.col("size"), F.col("partner_size"), F.col("n")))
-                 .groupBy("key").agg(F.max_by("partner", F.struct("n", "partner")).alias("b")))
-        links = self.links(first.withColumnRenamed("key", "a"))
-        groups = components(links).join(self.sets.select(F.col("id").alias("node"), "key"), "node")
-        # N-grams found in one group only have no pair left to compare.
-        known = (shared.drop("partner").join(groups.select("key", "component"), "key", "left")
-                 .join(self.sets.select("key", "id"), "key")
-                 .select("gram", "key", "size", F.coalesce("component", "id").alias("part")))
-        open_grams = known.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
-            "low < high").select("gram")
-        known = stored(known.join(open_grams, "gram"))
-        a = known.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "part")])
-        b = known.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "part")])
-        fits = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self.percent)
-        rest = (a.join(b, "gram").where((F.col("key_a") < F.col("key_b")) & (F.col("part_a") != F.col("part_b")) & fits)
-                .groupBy("key_a", "key_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
-                .where(self._can_reach(F.col("size_a"), F.col("size_b"), F.col("n")))
-                .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
-        return components(links.unionByName(self.links(rest)))
+        links = None
+        for block in range(BLOCKS + 1):
+            # N-grams found in one group only have no pair left to compare.
+            parts = self.sets.select("key", "size", F.col("id").alias("part"))
+            if links is not None:
+                groups = components(links).withColumnRenamed("node", "id")
+                parts = self.sets.join(groups, "id", "left").select(
+                    "key", "size", F.coalesce("component", "id").alias("part"))
+            known = shared.join(parts, "key")
+            open_grams = known.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
+                "low < high").select("gram")
+            known = stored(known.join(open_grams, "gram"))
+            pairs = self.some_pairs(known, block) if block < BLOCKS else self.all_pairs(known)
+            found = self.links(pairs)
+            links = found if links is None else links.unionByName(found)
+        return components(links)
+
+    def some_pairs(self, known: DataFrame, block: int) -> DataFrame:
+        """For each set, the few most promising of a few partners that each n-gram names.
+
+        The n-gram's partners are the first of its sets in several random orders, so sets
+        that share many n-grams are offered the same ones.
+        """
+        item = F.struct("key", "place", "part")
+        firsts = known.groupBy("gram").agg(*[
+            F.min_by(item, F.xxhash64(F.lit(block * PARTNERS + i), "key")).alias(f"p{i}") for i in range(PARTNERS)])
+        named = firsts.select("gram", F.explode(F.array_distinct(
+            F.array(*[f"p{i}" for i in range(PARTNERS)]))).alias("p")).select(
+            "gram", F.col("p.key").alias("b"), F.col("p.place").alias("place_b"), F.col("p.part").alias("part_b"))
+        matches = known.join(named, "gram").where(F.col("part") != F.col("part_b")).select(
+            F.col("key").alias("a"), "b", F.col("place").alias("place_a"), "place_b")
+        best = F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, PARTNERS)
+        return self.candidates(matches).groupBy("a").agg(best.alias("best")).select(
+            "a", F.explode("best.b").alias("b"))
+
+    def all_pairs(self, known: DataFrame) -> DataFrame:
+        """Every pair of sets that may be similar enough and is in different groups."""
+        a = known.select("gram", F.col("key").alias("a"), *[F.col(c).alias(f"{c}_a") for c in ("place", "size", "part")])
+        b = known.select("gram", F.col("key").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "part")])
+        # Two similar sets can't differ much in size, nor in the place of an n-gram that both have.
+        needed = (F.col("size_a") + F.col("size_b")) * self.percent / (100 + self.percent)
+        fits = (F.least("place_a", "place_b") + F.least(
+            F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= needed)
+        return self.candidates(a.join(b, "gram").where(
+            (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & fits)).select("a", "b")
 
 
 def ngram_components(docs: DataFrame, id_col: str, text_col: str, n: int = 5, percent: int = 80) -> DataFrame:
@@ -261,5 +294,5 @@ def ngram_components(docs: DataFrame, id_col: str, text_col: str, n: int = 5, pe
     join = NgramJoin(docs, id_col, text_col, n, percent)
     linked = join.components().withColumnRenamed("node", "id")
     sets = join.sets.join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
-    return join.sizes.join(sets, "key", "left").select(
+    return join.rows.join(sets, "key", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component"))
