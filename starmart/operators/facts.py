@@ -126,7 +126,7 @@ def unresolved(lines: DataFrame, student: DataFrame, course: DataFrame, school:
     ]
     missing = F.concat_ws(",", *parts)
     return (withv.withColumn("missing", missing).where(F.col("missing") != "")
-            .select("file_name", "line_no", "grade_id", "student_code", "missing"))
+            .select("file_name", "received_at", "line_no", "grade_id", "student_code", "missing"))
 
 
 def grade_id_conflicts(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -145,11 +145,12 @@ TYPERS = {
 def file_verdicts(typed: DataFrame, feed: str) -> DataFrame:
     """One row per delivered file: line counts and whether it is accepted.
 
+    A name that arrives again at another time is another file.
+
     Columns: feed, file_name, received_at, lines, invalid_lines, accepted.
     """
-    return (typed.groupBy("file_name")
-            .agg(F.min("received_at").alias("received_at"),
-                 F.count(F.lit(1)).alias("lines"),
+    return (typed.groupBy("file_name", "received_at")
+            .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("error").isNotNull()).alias("invalid_lines"))
             .select(F.lit(feed).alias("feed"), "file_name", "received_at", "lines",
                     "invalid_lines", (F.col("invalid_lines") == 0).alias("accepted")))
@@ -161,8 +162,9 @@ def with_file_ok(typed: DataFrame, feed: str) -> DataFrame:
     The per-file table has one row per file; adaptive execution broadcasts it
     when its measured size is small and shuffles otherwise.
     """
-    verdicts = file_verdicts(typed, feed).select("file_name", F.col("accepted").alias("file_ok"))
-    return typed.join(verdicts, "file_name", "inner")
+    verdicts = file_verdicts(typed, feed).select(
+        "file_name", "received_at", F.col("accepted").alias("file_ok"))
+    return typed.join(verdicts, ["file_name", "received_at"], "inner")
 
 
 def accepted_lines(feed_df: DataFrame, feed: str) -> DataFrame:

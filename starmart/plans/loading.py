@@ -46,7 +46,7 @@ def fact_idempotent_append(spark: SparkSession, root: str,
 
 def fact_unresolved(spark: SparkSession, root: str) -> DataFrame:
     """Accepted grade lines a load drops, with the dimensions each missed."""
-    return facts.unresolved(*_inputs(spark, root))
+    return facts.unresolved(*_inputs(spark, root)).drop("received_at")
 
 
 def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:

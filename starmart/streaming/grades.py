@@ -58,6 +58,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, sink: FactSink,
     """Start (or resume) the grade stream from the landing folder into ``sink``."""
     stream = (spark.readStream.schema(schemas.feed_schema("grade"))
               .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d")  # files that land late are read too
               .parquet(landing_dir))
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))

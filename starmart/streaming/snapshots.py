@@ -56,6 +56,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, initial: DataFr
     sink.initialise(initial)
     stream = (spark.readStream.schema(schemas.feed_schema("student"))
               .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d")  # files that land late are read too
               .parquet(landing_dir))
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
