@@ -84,6 +84,27 @@ def fact_load_file_report(spark: SparkSession, root: str,
             .orderBy("received_at", "file_name"))
 
 
+def late_grades(lines: DataFrame, student: DataFrame, course: DataFrame, school: DataFrame,
+                cal: DataFrame, days: int = 30) -> DataFrame:
+    """Per exam month, the lines that arrived over ``days`` days after the exam, and how
+    many of those resolve all their keys."""
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    dated = lines.withColumns({"year": F.year("exam_date").cast("short"),
+                               "month": F.month("exam_date").cast("short"),
+                               "late": F.date_diff(arrived, "exam_date") > days})
+    months = dated.groupBy("year", "month").agg(F.count_if("late").alias("late_lines"))
+    resolved = (facts.resolve(dated.where("late"), student, course, school, cal)
+                .groupBy(F.year("exam_date").cast("short").alias("year"),
+                         F.month("exam_date").cast("short").alias("month"))
+                .agg(F.count(F.lit(1)).alias("late_resolved")))
+    return months.join(resolved, ["year", "month"], "left").fillna(0, ["late_resolved"])
+
+
+def late_grade_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late grade lines of accepted files per exam month; months without any show zero."""
+    return late_grades(*_inputs(spark, root))
+
+
 def grade_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Grade ids delivered more than once or already stored."""
     lines = validation.accepted_lines(read_feed(spark, root, "grade"), "grade")
