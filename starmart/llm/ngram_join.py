@@ -8,8 +8,11 @@ pair whose count cannot reach what the two sizes require is discarded; the rest
 compared in full.
 
 Groups of near copies would still give a pair for every two members. So the matrix is
-multiplied in blocks of pairs: first each document with a few partners, and at last all
-documents that are not connected yet, which is enough to find every component.
+multiplied in blocks: first each document with a few partners. Documents that this
+compares with each other, linked or not, form families. Within a large family the rows of
+the matrix are cut into blocks and every two blocks are multiplied whole in one task,
+which returns only the components that they connect. At last come the pairs of different
+families that are not connected yet. That is enough to find every component.
 """
 
 from __future__ import annotations
@@ -36,6 +39,12 @@ _SLICE = 1 << 18
 #: Blocks of pairs in which sets meet a few partners only, and how many each meets in one.
 BLOCKS, PARTNERS = 2, 6
 
+#: Families of more sets than this are compared as blocks of the matrix.
+SMALL_FAMILY = 16
+
+#: What a set weighs in a block besides its n-grams, and what a block weighs at most.
+SET_WEIGHT, BLOCK_WEIGHT = 200, 1 << 19
+
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -127,6 +136,39 @@ def _required(percent: int, size: Column | int) -> Column | int:
     return (percent * size + 99) // 100 if isinstance(size, int) else F.ceil(size * percent / 100)
 
 
+def between_parts(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of n-grams that sets of different parts have; others have no pair left to compare."""
+    known = shared.join(parts.select("key", "size", "part"), "key")
+    open_grams = known.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
+        "low < high").select("gram")
+    return stored(known.join(open_grams, "gram"))
+
+
+def connected(part: np.ndarray, block: np.ndarray, grams: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different parts of which two sets, one of each block, are similar enough.
+
+    With one block only, its sets are compared with each other.
+    """
+    sizes = grams.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, often = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # N-grams of one set only add nothing to an overlap.
+    owner, column = owner[often[column] > 1], column[often[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    both = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        low, high = np.searchsorted(column, (first, first + 1024))
+        has = np.zeros((len(sizes), 1024), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        both += has[left] @ has[right].T
+    either = sizes[left][:, None] + sizes[right][None, :] - both
+    a, b = np.nonzero((100 * both >= percent * either) & (part[left][:, None] != part[right][None, :]))
+    pairs = np.unique(np.sort(np.stack([part[left][a], part[right][b]]), axis=0), axis=1)
+    return pairs[0], pairs[1]
+
+
 class NgramJoin:
     """The join over one table of documents; see :func:`ngram_components`."""
 
@@ -204,12 +246,9 @@ class NgramJoin:
         needed = F.ceil((F.col("size_a") + F.col("size_b")) * self.percent / (100 + self.percent))
         return counted.join(a, "a").join(b, "b").where(F.col("n") + rest >= needed).select("a", "b", "n")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` of set keys that are similar enough, as documents ``a, b``."""
-        pairs = stored(pairs)
+    def whole_sets(self, named: DataFrame) -> DataFrame:
+        """All n-grams of the sets in ``named`` (key, id), as ``id, key, grams`` and its other columns."""
         n = self.n
-        named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(
-            self.sets.select("key", "id"), "key")
         wanted = self.spark.sparkContext.broadcast(wanted_hashes(named.select(F.xxhash64("id"))))
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +262,13 @@ class NgramJoin:
                          pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "key", "grams"])
 
         kind = self.sets.schema["id"].dataType.simpleString()
-        whole = (self.docs.select(self.id_col, self.text_col, F.xxhash64(self.id_col))
-                 .mapInArrow(keep, f"id {kind}, key long, grams array<long>").join(named, ["id", "key"]))
+        return (self.docs.select(self.id_col, self.text_col, F.xxhash64(self.id_col))
+                .mapInArrow(keep, f"id {kind}, key long, grams array<long>").join(named, ["id", "key"]))
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` of set keys that are similar enough, as documents ``a, b``."""
+        whole = self.whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(
+            self.sets.select("key", "id"), "key"))
         left = whole.select(F.col("key").alias("a"), F.col("id").alias("id_a"), F.col("grams").alias("grams_a"))
         right = whole.select(F.col("key").alias("b"), F.col("id").alias("id_b"), F.col("grams").alias("grams_b"))
         both = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -232,25 +276,56 @@ class NgramJoin:
         return stored(pairs.join(left, "a").join(right, "b").where(100 * both >= self.percent * either)
                       .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
+    def parts(self, links: DataFrame | None) -> DataFrame:
+        """Every set's ``key, id, size`` and ``part``, the component it is in so far."""
+        if links is None:
+            return self.sets.select("key", "id", "size", F.col("id").alias("part"))
+        return self.sets.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
+            "key", "id", "size", F.coalesce("component", "id").alias("part"))
+
     def components(self) -> DataFrame:
         """``node, component`` of every document whose set is linked to another set."""
         shared = self.shared_grams()
-        links = None
-        for block in range(BLOCKS + 1):
-            # N-grams found in one group only have no pair left to compare.
-            parts = self.sets.select("key", "size", F.col("id").alias("part"))
-            if links is not None:
-                groups = components(links).withColumnRenamed("node", "id")
-                parts = self.sets.join(groups, "id", "left").select(
-                    "key", "size", F.coalesce("component", "id").alias("part"))
-            known = shared.join(parts, "key")
-            open_grams = known.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
-                "low < high").select("gram")
-            known = stored(known.join(open_grams, "gram"))
-            pairs = self.some_pairs(known, block) if block < BLOCKS else self.all_pairs(known)
+        links = tested = None
+        for block in range(BLOCKS):
+            pairs = stored(self.some_pairs(between_parts(shared, self.parts(links)), block))
             found = self.links(pairs)
             links = found if links is None else links.unionByName(found)
-        return components(links)
+            tested = pairs if tested is None else tested.unionByName(pairs)
+        parts = stored(self.parts(links))
+        member = parts.join(components(tested).select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
+        # The smallest part names a family, as no part is in two.
+        large = member.groupBy("family").agg(
+            F.count(F.lit(1)).alias("members"), F.min("part").alias("name"), F.max("part").alias("most"),
+            F.sum(F.col("size") + SET_WEIGHT).alias("weight")).where(F.col("members") > SMALL_FAMILY)
+        member = stored(member.join(large, "family"))
+        links = links.unionByName(self.family_links(member.where("name < most")))
+        apart = parts.join(member.select("key", "name"), "key", "left").withColumn("part", F.coalesce("name", "part"))
+        return components(links.unionByName(self.links(stored(self.all_pairs(between_parts(shared, apart))))))
+
+    def family_links(self, member: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` of parts of one family that similar sets connect.
+
+        A family's sets are dealt into blocks, and every two blocks meet in one task. The
+        number of blocks grows with the root of the family's weight, so that neither the
+        copies of a set nor a block grow as fast as the family.
+        """
+        blocks = F.greatest(F.ceil(F.sqrt(F.col("weight") / 4096)), F.ceil(F.col("weight") / BLOCK_WEIGHT)).cast("int")
+        dealt = self.whole_sets(member.select("key", "id", "part", "name", blocks.alias("blocks")))
+        own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+        met = (dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("name", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                       "own", "part", "grams"))
+        kind, percent = self.sets.schema["id"].dataType.simpleString(), self.percent
+
+        def multiply(rows: pa.Table) -> pa.Table:
+            part = rows.column("part").combine_chunks()
+            code = part.dictionary_encode()
+            a, b = connected(code.indices.to_numpy(), rows.column("own").to_numpy(),
+                             rows.column("grams").combine_chunks(), percent)
+            return pa.table({"a": code.dictionary.take(pa.array(a)), "b": code.dictionary.take(pa.array(b))})
+
+        return stored(met.groupBy("name", "i", "j").applyInArrow(multiply, f"a {kind}, b {kind}").distinct())
 
     def some_pairs(self, known: DataFrame, block: int) -> DataFrame:
         """For each set, the few most promising of a few partners that each n-gram names.

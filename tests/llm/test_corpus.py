@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_ngram_components_equal_brute_force(docs, texts):
+def ngram_components_by_force(texts):
     def grams(t):
         w = (t or "").lower().split()
         return {tuple(w[i:i + 4]) for i in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()}
@@ -49,9 +50,43 @@ def test_ngram_components_equal_brute_force(docs, texts):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_ngram_components_equal_brute_force(docs, texts):
+    got = {r["id"]: (r["n_shingles"], r["component"])
+           for r in ngram_join.ngram_components(docs, "doc_id", "text", 4, 85).collect()}
+    assert got == ngram_components_by_force(texts)
+
+
+def test_large_group_of_copies_around_the_threshold(spark):
+    """Made-up copies of one text, each with up to eight words changed: some link, some don't."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(250):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 8)):
+            copy[at] = f"x{rng.randint(0, 9)}"
+        texts.append(" ".join(copy))
+    expected = ngram_components_by_force(texts)
+    assert 20 < len({root for _, root in expected.values()}) < 240
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["id"]: (r["n_shingles"], r["component"])
            for r in ngram_join.ngram_components(docs, "doc_id", "text", 4, 85).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert got == expected
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_blocks_of_the_matrix_connect_the_same_parts_as_set_overlaps(blocks):
+    rng = np.random.default_rng(4)
+    sets = [np.sort(rng.choice(2500, rng.integers(1, 2400), replace=False)) for _ in range(40)]
+    part, block = rng.integers(0, 15, 40), rng.integers(0, blocks, 40)
+    a, b = ngram_join.connected(part, block, pa.array(sets, pa.list_(pa.int64())), 40)
+    expected = {tuple(sorted((part[i], part[j]))) for i in range(40) for j in range(i)
+                if part[i] != part[j] and (blocks == 1 or block[i] != block[j])
+                and 100 * len(np.intersect1d(sets[i], sets[j])) >= 40 * len(np.union1d(sets[i], sets[j]))}
+    assert expected and set(zip(a.tolist(), b.tolist())) == expected
 
 
 def test_near_vectors_equal_brute_force(spark):
