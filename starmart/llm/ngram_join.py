@@ -8,11 +8,11 @@ pair whose count cannot reach what the two sizes require is discarded; the rest
 compared in full.
 
 Groups of near copies would still give a pair for every two members. So the matrix is
-multiplied in blocks: first each document with a few partners. Documents that this
-compares with each other, linked or not, form families. Within a large family the rows of
-the matrix are cut into blocks and every two blocks are multiplied whole in one task,
-which returns only the components that they connect. At last come the pairs of different
-families that are not connected yet. That is enough to find every component.
+multiplied in blocks: first each document with a few partners. Documents that are not all
+connected by then form families around the n-grams that most of them share. Within a large
+family the rows of the matrix are cut into blocks and every two blocks are multiplied whole
+in one task, which returns only the components that they connect. At last come the pairs of
+different families that are not connected yet. That is enough to find every component.
 """
 
 from __future__ import annotations
@@ -144,6 +144,17 @@ def between_parts(shared: DataFrame, parts: DataFrame) -> DataFrame:
     return stored(known.join(open_grams, "gram"))
 
 
+def families(known: DataFrame) -> DataFrame:
+    """``key, name``: for each set an n-gram that names its family.
+
+    It is the set's most shared n-gram, or the one that is so for most sets that have it.
+    """
+    often = known.groupBy("gram").agg(F.count(F.lit(1)).alias("often"))
+    top = known.join(often, "gram").groupBy("key").agg(F.max_by("gram", F.struct("often", "gram")).alias("top"))
+    named = known.join(top, "key").groupBy("gram").agg(F.mode("top", True).alias("name"))
+    return top.join(named.withColumnRenamed("gram", "top"), "top").select("key", "name")
+
+
 def connected(part: np.ndarray, block: np.ndarray, grams: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different parts of which two sets, one of each block, are similar enough.
 
@@ -286,22 +297,20 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """``node, component`` of every document whose set is linked to another set."""
         shared = self.shared_grams()
-        links = tested = None
+        links = None
         for block in range(BLOCKS):
-            pairs = stored(self.some_pairs(between_parts(shared, self.parts(links)), block))
-            found = self.links(pairs)
+            found = self.links(stored(self.some_pairs(between_parts(shared, self.parts(links)), block)))
             links = found if links is None else links.unionByName(found)
-            tested = pairs if tested is None else tested.unionByName(pairs)
         parts = stored(self.parts(links))
-        member = parts.join(components(tested).select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
-        # The smallest part names a family, as no part is in two.
-        large = member.groupBy("family").agg(
-            F.count(F.lit(1)).alias("members"), F.min("part").alias("name"), F.max("part").alias("most"),
-            F.sum(F.col("size") + SET_WEIGHT).alias("weight")).where(F.col("members") > SMALL_FAMILY)
-        member = stored(member.join(large, "family"))
-        links = links.unionByName(self.family_links(member.where("name < most")))
-        apart = parts.join(member.select("key", "name"), "key", "left").withColumn("part", F.coalesce("name", "part"))
-        return components(links.unionByName(self.links(stored(self.all_pairs(between_parts(shared, apart))))))
+        known = between_parts(shared, parts)
+        member = parts.join(families(known), "key")
+        large = member.groupBy("name").agg(
+            F.count(F.lit(1)).alias("members"), F.sum(F.col("size") + SET_WEIGHT).alias("weight")).where(
+            F.col("members") > SMALL_FAMILY)
+        member = stored(member.join(large, "name"))
+        links = links.unionByName(self.family_links(member))
+        known = known.join(member.select("key", "name"), "key", "left")
+        return components(links.unionByName(self.links(stored(self.all_pairs(known)))))
 
     def family_links(self, member: DataFrame) -> DataFrame:
         """Pairs ``a, b`` of parts of one family that similar sets connect.
@@ -346,15 +355,19 @@ class NgramJoin:
             "a", F.explode("best.b").alias("b"))
 
     def all_pairs(self, known: DataFrame) -> DataFrame:
-        """Every pair of sets that may be similar enough and is in different groups."""
-        a = known.select("gram", F.col("key").alias("a"), *[F.col(c).alias(f"{c}_a") for c in ("place", "size", "part")])
-        b = known.select("gram", F.col("key").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "part")])
+        """Every pair of sets that may be similar enough and is in different parts and families.
+
+        Sets without a large family have no ``name``.
+        """
+        a = known.select("gram", F.col("key").alias("a"), *[F.col(c).alias(f"{c}_a") for c in ("place", "size", "part", "name")])
+        b = known.select("gram", F.col("key").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "part", "name")])
         # Two similar sets can't differ much in size, nor in the place of an n-gram that both have.
         needed = (F.col("size_a") + F.col("size_b")) * self.percent / (100 + self.percent)
         fits = (F.least("place_a", "place_b") + F.least(
             F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= needed)
         return self.candidates(a.join(b, "gram").where(
-            (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & fits)).select("a", "b")
+            (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b"))
+            & F.coalesce(F.col("name_a") != F.col("name_b"), F.lit(True)) & fits)).select("a", "b")
 
 
 def ngram_components(docs: DataFrame, id_col: str, text_col: str, n: int = 5, percent: int = 80) -> DataFrame:
