@@ -44,7 +44,8 @@ def rounded_mean(value: str | Column, places: int = 2, value_scale: int = 1,
     with no value gives null. Returns decimal(precision, places).
     """
     c = F.col(value) if isinstance(value, str) else value
-    units = (F.sum(c) * F.lit(10 ** value_scale)).cast("long")
+    # Summed as whole units: a sum of narrow decimals overflows in very large groups.
+    units = F.sum((c * F.lit(10 ** value_scale)).cast("long"))
     n = F.count(c)
     if places >= value_scale:
         units = units * F.lit(10 ** (places - value_scale))

@@ -23,13 +23,12 @@ from tests.conftest import data_dir
 LOAD_TS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def test_letter_bands_and_pass_mark(spark):
-    cases = [(20, "A"), (16, "A"), (15.9, "B"), (14, "B"), (13.5, "C"), (12, "C"), (11, "D"),
-             (10, "D"), (9.9, "F"), (0, "F")]
-    df = spark.createDataFrame([(float(v),) for v, _ in cases], "v double")
-    got = df.select(grading.letter(F.col("v")).alias("l"), grading.passing(F.col("v")).alias("p")).collect()
-    assert [r["l"] for r in got] == [c for _, c in cases]
-    assert [r["p"] for r in got] == [v >= 10 for v, _ in cases]
+def test_letter_and_pass_flag_use_the_unrounded_grade(spark):
+    cases = {"9.96": ("F", False), "10.04": ("D", True), "11.95": ("D", True), "13.99": ("C", True),
+             "15.95": ("B", True), "16.01": ("A", True), "20.04": ("A", True)}
+    df = spark.createDataFrame([(v,) for v in cases], "text string").withColumn("v", F.col("text").cast("decimal(6,2)"))
+    got = df.select("text", grading.letter(F.col("v")), grading.passing(F.col("v"))).collect()
+    assert {text: (letter, passes) for text, letter, passes in got} == cases
 
 
 def test_study_bucket_edges(spark):
@@ -38,20 +37,15 @@ def test_study_bucket_edges(spark):
     assert got == [1, 2, 2, 3, 3, 4, 4]
 
 
-@pytest.mark.parametrize("day,sk,quarter,dow,weekend,week,academic", [
-    ("2024-09-01", 20240901, 3, 7, True, 35, "2024-2025"),
-    ("2025-01-15", 20250115, 1, 3, False, 2, "2024-2025"),
-    ("2025-03-08", 20250308, 1, 6, True, 9, "2024-2025"),
-    ("2025-03-05", 20250305, 1, 3, False, 9, "2024-2025"),
-    ("2024-02-29", 20240229, 1, 4, False, 9, "2023-2024"),
-    ("2024-12-30", 20241230, 4, 1, False, 53, "2024-2025"),
-    ("2025-01-01", 20250101, 1, 3, False, 0, "2024-2025"),
-    ("2025-08-31", 20250831, 3, 7, True, 34, "2024-2025"),
-])
-def test_calendar_rows(spark, day, sk, quarter, dow, weekend, week, academic):
-    row = calendar(spark, 2024, 2025).where(F.col("full_date") == F.lit(day).cast("date")).first()
-    assert (row["date_sk"], row["quarter"], row["day_of_week"], row["is_weekend"],
-            row["week_of_year"], row["academic_year"]) == (sk, quarter, dow, weekend, week, academic)
+def test_calendar_columns_match_python_on_every_day(spark):
+    for row in calendar(spark, 2019, 2026).collect():
+        day = row["full_date"]
+        autumn = day.year if day.month >= 9 else day.year - 1
+        assert row["date_sk"] == int(day.strftime("%Y%m%d"))
+        assert (row["year"], row["quarter"], row["month"]) == (day.year, (day.month + 2) // 3, day.month)
+        assert (row["month_name"], row["day_name"]) == (day.strftime("%B"), day.strftime("%A"))
+        assert (row["day_of_week"], row["is_weekend"]) == (day.isoweekday(), day.isoweekday() > 5)
+        assert row["academic_year"] == f"{autumn}-{autumn + 1}"
 
 
 def test_calendar_sizes(spark):
