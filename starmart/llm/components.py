@@ -18,7 +18,6 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     big, small = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
     pairs = stored(links.where(F.col(a) != F.col(b)).select(big, small).distinct())
-    state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -27,9 +26,12 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         pairs = stored(larger.join(least, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.*").where("u != v").distinct())
-        now = tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-        if now == state:
+        ends = pairs.select(F.explode(F.array(
+            F.struct(F.col("u").alias("node"), F.lit(1).alias("links")),
+            F.struct(F.col("v").alias("node"), F.lit(0).alias("links")))).alias("e")).select("e.*")
+        # In a star, a node has one link to the smallest, which has none itself.
+        if ends.groupBy("node").agg(F.sum("links").alias("n"), F.min("links").alias("least")).where(
+                "n > 1 OR n > least").isEmpty():
             break
-        state = now
     roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -8,7 +8,7 @@ pair whose count cannot reach what the two sizes require is discarded; the rest
 compared in full.
 
 Groups of near copies would still give a pair for every two members. So the matrix is
-multiplied in blocks: first each document with a few partners. Documents that are not all
+multiplied in parts: first each document with a few partners. Documents that are not all
 connected by then form families around the n-grams that most of them share. Within a large
 family the rows of the matrix are cut into blocks and every two blocks are multiplied whole
 in one task, which returns only the components that they connect. At last come the pairs of
@@ -18,7 +18,7 @@ different families that are not connected yet. That is enough to find every comp
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,8 @@ from starmart.llm.components import components
 FREQUENCY_BITS, WANTED_BITS = 24, 24
 _SLICE = 1 << 18
 
-#: Blocks of pairs in which sets meet a few partners only, and how many each meets in one.
-BLOCKS, PARTNERS = 2, 6
+#: How many partners a set meets at first.
+PARTNERS = 6
 
 #: Families of more sets than this are compared as blocks of the matrix.
 SMALL_FAMILY = 16
@@ -75,18 +75,19 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def tally(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
-    """Count hashes in a table of fixed size, over all rows.
+def frequencies(texts: DataFrame, n: int) -> np.ndarray:
+    """How frequent n-grams are: logarithms, by the first bits of an n-gram's hash.
 
-    ``hashes_of`` turns an Arrow batch into an array of 64-bit hashes. Each task
-    counts in its own table and sends it in compressed slices.
+    Each task counts in a table of its own, whose size is fixed, and sends it in
+    compressed slices.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << bits, np.uint32)
+        table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for b in batches:
             for at in range(0, b.num_rows, 500):
-                slots, n = np.unique(_slots(hashes_of(b.slice(at, 500)), bits), return_counts=True)
-                table[slots] += n.astype(np.uint32)
+                grams = [shingles(t, n) for t in b.column(0).slice(at, 500).to_pylist()]
+                slots, often = np.unique(_slots(np.concatenate(grams), FREQUENCY_BITS), return_counts=True)
+                table[slots] += often.astype(np.uint32)
         part = TaskContext.get().partitionId() % 64
         for at in range(0, len(table), _SLICE):
             if table[at:at + _SLICE].any():
@@ -106,29 +107,30 @@ def tally(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bi
 
     schema = "at long, part long, counts binary"
     # Tasks' slices are added in two steps, so that no task gets one from every other task.
-    sums = (rows.mapInArrow(count, schema).groupBy("at", "part").applyInArrow(add, schema)
+    sums = (texts.mapInArrow(count, schema).groupBy("at", "part").applyInArrow(add, schema)
             .groupBy("at").applyInArrow(add, schema))
-    table = np.zeros(1 << bits, np.uint32)
+    table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
     for r in sums.collect():
         table[r["at"]:r["at"] + _SLICE] = np.frombuffer(zlib.decompress(r["counts"]), np.uint32)
-    return table
-
-
-def frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """How frequent n-grams are: logarithms, by the first bits of an n-gram's hash."""
-    counts = tally(texts, lambda b: np.concatenate(
-        [shingles(t, n) for t in b.column(0).to_pylist()] or [np.array([], np.uint64)]), FREQUENCY_BITS)
-    return (np.log2(counts + 1.0) * 7.9).astype(np.uint8)
+    return (np.log2(table + 1.0) * 7.9).astype(np.uint8)
 
 
 def wanted_hashes(rows: DataFrame) -> np.ndarray:
     """A bit for each hash in a column; others may have it too, so a join must follow."""
-    return np.packbits(tally(rows, lambda b: b.column(0).to_numpy(), WANTED_BITS) > 0)
+    # Spark numbers bitmaps, and the bits in them, from the value 1 on.
+    slot = (F.shiftrightunsigned(F.col(rows.columns[0]), 64 - WANTED_BITS) + 1).alias("slot")
+    maps = rows.select(slot).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    table = np.zeros((1 << WANTED_BITS) // 8, np.uint8)
+    for r in maps.collect():  # all bitmaps together are a table of fixed size
+        at = (r["bucket"] - 1) * len(r["bits"])
+        table[at:at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+    return table
 
 
 def is_wanted(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slots = _slots(hashes, WANTED_BITS)
-    return (table[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+    return (table[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
 
 def _required(percent: int, size: Column | int) -> Column | int:
@@ -156,9 +158,9 @@ def families(known: DataFrame) -> DataFrame:
 
 
 def connected(part: np.ndarray, block: np.ndarray, grams: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different parts of which two sets, one of each block, are similar enough.
+    """Parts that similar sets connect, each with the first of the parts it is connected to.
 
-    With one block only, its sets are compared with each other.
+    Sets of one block are compared with those of the other; with one block only, with each other.
     """
     sizes = grams.value_lengths().to_numpy()
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -176,8 +178,15 @@ def connected(part: np.ndarray, block: np.ndarray, grams: pa.ListArray, percent:
         both += has[left] @ has[right].T
     either = sizes[left][:, None] + sizes[right][None, :] - both
     a, b = np.nonzero((100 * both >= percent * either) & (part[left][:, None] != part[right][None, :]))
-    pairs = np.unique(np.sort(np.stack([part[left][a], part[right][b]]), axis=0), axis=1)
-    return pairs[0], pairs[1]
+    a, b = part[left][a], part[right][b]
+    first = np.arange(part.max() + 1)
+    while (first[a] != first[b]).any():
+        least = np.minimum(first[a], first[b])
+        np.minimum.at(first, a, least)
+        np.minimum.at(first, b, least)
+        first = first[first]
+    joined = np.flatnonzero(first != np.arange(len(first)))
+    return joined, first[joined]
 
 
 class NgramJoin:
@@ -287,20 +296,15 @@ class NgramJoin:
         return stored(pairs.join(left, "a").join(right, "b").where(100 * both >= self.percent * either)
                       .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
-    def parts(self, links: DataFrame | None) -> DataFrame:
+    def parts(self, links: DataFrame) -> DataFrame:
         """Every set's ``key, id, size`` and ``part``, the component it is in so far."""
-        if links is None:
-            return self.sets.select("key", "id", "size", F.col("id").alias("part"))
         return self.sets.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
             "key", "id", "size", F.coalesce("component", "id").alias("part"))
 
     def components(self) -> DataFrame:
         """``node, component`` of every document whose set is linked to another set."""
         shared = self.shared_grams()
-        links = None
-        for block in range(BLOCKS):
-            found = self.links(stored(self.some_pairs(between_parts(shared, self.parts(links)), block)))
-            links = found if links is None else links.unionByName(found)
+        links = self.links(stored(self.some_pairs(shared)))
         parts = stored(self.parts(links))
         known = between_parts(shared, parts)
         member = parts.join(families(known), "key")
@@ -336,19 +340,19 @@ class NgramJoin:
 
         return stored(met.groupBy("name", "i", "j").applyInArrow(multiply, f"a {kind}, b {kind}").distinct())
 
-    def some_pairs(self, known: DataFrame, block: int) -> DataFrame:
+    def some_pairs(self, shared: DataFrame) -> DataFrame:
         """For each set, the few most promising of a few partners that each n-gram names.
 
         The n-gram's partners are the first of its sets in several random orders, so sets
         that share many n-grams are offered the same ones.
         """
-        item = F.struct("key", "place", "part")
-        firsts = known.groupBy("gram").agg(*[
-            F.min_by(item, F.xxhash64(F.lit(block * PARTNERS + i), "key")).alias(f"p{i}") for i in range(PARTNERS)])
+        item = F.struct("key", "place")
+        firsts = shared.groupBy("gram").agg(*[
+            F.min_by(item, F.xxhash64(F.lit(i), "key")).alias(f"p{i}") for i in range(PARTNERS)])
         named = firsts.select("gram", F.explode(F.array_distinct(
             F.array(*[f"p{i}" for i in range(PARTNERS)]))).alias("p")).select(
-            "gram", F.col("p.key").alias("b"), F.col("p.place").alias("place_b"), F.col("p.part").alias("part_b"))
-        matches = known.join(named, "gram").where(F.col("part") != F.col("part_b")).select(
+            "gram", F.col("p.key").alias("b"), F.col("p.place").alias("place_b"))
+        matches = shared.join(named, "gram").where(F.col("key") != F.col("b")).select(
             F.col("key").alias("a"), "b", F.col("place").alias("place_a"), "place_b")
         best = F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, PARTNERS)
         return self.candidates(matches).groupBy("a").agg(best.alias("best")).select(
