@@ -33,8 +33,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _ranks(definition: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level BPE, as bytes.
+def _vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The vocabulary of a byte-level BPE, as bytes, and its added tokens, as text.
 
     The file writes printable bytes as themselves and the others, in order, as
     the characters from U+0100 on.
@@ -43,20 +43,21 @@ def _ranks(definition: str) -> dict[bytes, int]:
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
     content = json.loads(definition)
-    special = {t["content"] for t in content["added_tokens"]}
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
     return {bytes(byte_of[c] for c in token): i
-            for token, i in content["model"]["vocab"].items() if token not in special}
+            for token, i in content["model"]["vocab"].items() if token not in added}, added
 
 
 def id_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit bytes.
 
     ``definition`` is the content of a byte-level BPE's tokenizer file; its merges are
-    run by ``tiktoken``, which gives the same ids several times faster. Special tokens
-    written out in a text are ordinary text.
+    run by ``tiktoken``, which gives the same ids several times faster. Added tokens
+    written out in a text, such as an end mark, get their own ids.
     """
-    bpe = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=_ranks(definition), special_tokens={})
-    return lambda text: np.array(bpe.encode_ordinary(text), "<u4").tobytes()
+    ranks, added = _vocabulary(definition)
+    bpe = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: np.array(bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, length: int,

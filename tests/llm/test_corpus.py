@@ -148,7 +148,8 @@ def test_token_ids_equal_the_tokenizers_own():
     with open(packing.tokenizer_file(), encoding="utf-8") as f:
         definition = f.read()
     reference, encode = Tokenizer.from_str(definition), packing.id_encoder(definition)
-    for text in ("", "it's  'll\n\n we", "  x  y ", "１２ ab3 é 漢字 🙂"):
+    for text in ("", "it's  'll\n\n we", "  x  y ", "１２ ab3 é 漢字 🙂", "one <|endoftext|> two",
+                 "<|endoftext|><|endoftext|>\n  <|endoftext", "a  <|endoftext|>  b"):
         assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
