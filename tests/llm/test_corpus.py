@@ -194,6 +194,28 @@ def test_licence_texts_and_notices(spark):
     assert got == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_licence_texts_with_titles_and_holders(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "licences")
+
+    def text(name):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as f:
+            return f.read()
+
+    wrapped = text("BSD-3-Clause").replace("above copyright notice", "above\ncopyright notice").replace(
+        "THE COPYRIGHT HOLDER", "THE\nCOPYRIGHT HOLDER")
+    rows = [("MIT", "MIT License\n\nCopyright The Foo Authors\n\n" + text("MIT")),
+            ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Foo\n\n" + text("MIT")),
+            ("ISC", "# ISC License\n\nCopyright Foo, Inc. All rights reserved.\n\n" + text("ISC")),
+            ("BSD-3-Clause", wrapped), ("ISC", text("ISC")),
+            ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttps://www.apache.org/licenses/\n"
+             + text("Apache-2.0").replace("http://", "https://").split("APPENDIX")[0]),
+            ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + text("GPL-3.0")),
+            ("CC-BY-SA-4.0", text("CC-BY-SA-4.0")), (None, text("MIT") + "\nNot for use on Mondays.")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "i long, text string")
+    got = {r["id"]: r["license_id"] for r in licenses.scan(docs, "i", "text").collect()}
+    assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_archives_keep_every_byte(spark, tmp_path):
     bodies = [b"\xff\x00\r\n\r\n", b"same", b"same", b""]
     about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
