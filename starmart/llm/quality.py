@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own: menus (words set apart by bars), symbol noise,
-shouting and boilerplate notices go. A
+Every line is judged on its own: menus, symbol noise, shouting, teasers of other
+pages and boilerplate notices go; headings, list items and sentences stay. A
 document that loses too much of its text this way, or that is too short or too
 repetitive as a whole, is rejected. All of it is built from SQL functions.
 """
@@ -15,14 +15,38 @@ SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 #: Phrases of notices that sites put on every page; a line holding one, and little else, goes.
-BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privacy policy",
-               "terms of use", "terms of service", "enable javascript", "sign up for our newsletter",
-               "skip to content", "click here to", "lorem ipsum")
-#: A boilerplate line has at most this many characters; longer ones are prose about the subject.
-NOTICE_CHARS = 200
-
-#: A line with more than one symbol in so many characters is a menu or noise.
+NOTICES = ("all rights reserved", "accept (?:all )?cookies", "we use cookies", "enable javascript",
+           "sign up for our newsletter", "skip to (?:main )?content", "click here to")
+#: Names of pages that sites link to everywhere. Sentences about them are text.
+LINKS = ("cookie policy", "privacy policy", "terms of use", "terms of service")
+#: Most words that a notice has besides such phrases, and most characters in all.
+NOTICE_WORDS, NOTICE_CHARS = 6, 200
+#: How filler text begins, whatever follows.
+FILLER = r"(?i)^\W*lorem ipsum"
+
+#: Short lines with more than one symbol in so many characters are noise, if they have several.
 CHARS_A_SYMBOL = 20
+NOISE_SYMBOLS = 3
+#: Symbols that do their usual work: headings, list items and quotes, emphasis, "R&D", "5%", "$5", "#5".
+_IN_TEXT = (r"^\s*(?:#{1,6}|[*>])\s|(\*{1,3})(?=[^\s*])[^*]*(?<=[^\s*])\1(?!\*)"
+            r"|(?<!&)&(?!&)|(?<=\p{N})%(?!%)|[$#](?=\p{N})")
+
+#: What stands between the items of a menu. One bar is enough; the others also occur once in text.
+_BAR, _SEPARATOR = r"\|(?<!\S.)(?!\S)", r"[|·•»›>/](?<!\S.)(?!\S)"
+#: Most words an item of a menu has on average.
+ITEM_WORDS = 3
+#: Items of menus without separators: three of them, and at least half of the words.
+_ITEM = (r"(?=\p{Lu})(?<!\S)(?i:home|about|contact|products?|services?|news|sports?|blog|shop|store|support|help|faqs?"
+         r"|log[io]n|logout|register|search|cart|account|careers|jobs|press|sitemap|gallery|downloads?|events"
+         r"|startseite|kontakt|produkte|impressum|datenschutz|accueil|produits|actualités|inicio|contacto"
+         r"|productos|noticias)(?!\S)")
+
+#: Characters at the end of a line that show how it ends.
+END_CHARS = 40
+#: How a sentence ends, closing quotes and brackets included.
+_SENTENCE_END = r"""[.!?。！？]["'”’»)\]]*\s*$"""
+#: How a teaser of another page ends.
+_TEASER = r"(?i)(?:\.\.\.|…)\W*(?:read more|continue reading|more|weiterlesen|lire la suite|leer más)\W*$"
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -78,13 +102,48 @@ def repeated_words(all_words: Column) -> Column:
     return _let(all_words, count)
 
 
+def _n_symbols(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+
+
+def _n_words(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(r"[\p{L}\p{N}]\S*"))
+
+
+def _ends(line: Column, pattern: str) -> Column:
+    return F.substring(line, -END_CHARS, END_CHARS).rlike(pattern)
+
+
+def _is_noise(line: Column) -> Column:
+    """Whether symbols that do no work in the text fill the line."""
+    def many(n: Column) -> Column:
+        return (n >= NOISE_SYMBOLS) & (n * CHARS_A_SYMBOL > F.length(line))
+
+    return many(_n_symbols(line)) & many(_n_symbols(F.regexp_replace(line, _IN_TEXT, "")))
+
+
+def _is_menu(line: Column) -> Column:
+    """Whether the line lists short items, set apart by separators or known as items of menus."""
+    separators = F.regexp_count(line, F.lit(_SEPARATOR))
+    apart = line.rlike(_SEPARATOR) & ((separators > 1) | line.rlike(_BAR)) & (
+        _n_words(line) <= ITEM_WORDS * (separators + 1))
+    items = F.regexp_count(line, F.lit(_ITEM))
+    return apart | (~_ends(line, _SENTENCE_END) & (items >= 3) & (2 * items >= _n_words(line)))
+
+
+def _is_notice(line: Column) -> Column:
+    """Whether the line holds a site's notice, or links to its rules, and little else."""
+    phrases, notices = "(?i)" + "|".join(NOTICES + LINKS), "(?i)" + "|".join(NOTICES)
+    return ((F.length(line) <= NOTICE_CHARS) & line.rlike(phrases)
+            & (~_ends(line, _SENTENCE_END) | line.rlike(notices))
+            & (_n_words(F.regexp_replace(line, phrases, "")) <= NOTICE_WORDS))
+
+
 def _is_text(line: Column) -> Column:
     """Whether a line is text to keep; blank lines are."""
-    chars = F.length(line)
-    marks = chars - F.length(F.translate(line, SYMBOLS, ""))
-    shouting = line.contains("!!") & (F.upper(line) == line)
-    notice = (chars <= NOTICE_CHARS) & line.rlike("(?i)" + "|".join(BOILERPLATE))
-    return ~((marks * CHARS_A_SYMBOL > chars) | shouting | notice)
+    shouting = line.contains("!!") & (F.upper(line) == line) & (F.lower(line) != line)
+    return ~(_is_noise(line) | shouting | _is_menu(line) | _is_notice(line) | _ends(line, _TEASER)
+             | line.rlike(FILLER))
 
 
 def clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -105,7 +164,7 @@ def clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
     judged = docs.drop("n_words", "n_repeat_words").withColumns({
         "__by_word": by_word,
         "word_chars": F.length(F.translate(text, SPACE, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_symbols": _n_symbols(text).cast("long"),
         "n_dup_lines": _let(with_word, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "clean_text": F.when(F.col(text_col).isNotNull(), F.array_join(
             F.filter(lines, _is_text), "\n"))})

@@ -164,6 +164,17 @@ def test_quality_counts_and_verdicts(spark):
     assert "rights" not in got[5]["clean_text"] and got[2]["clean_text"] is None
 
 
+def test_lines_that_stay_and_lines_that_go(spark):
+    stay = ["AT&T agreed.", "Sales rose 5%.", "# Contents", "### Contents", "* Buy milk", "**Note** this", "",
+            "R&D, M&A and Q&A", "Up 5%, 6% and 7%.", "The senator said that the privacy policy was never read.",
+            "Our privacy policy changed.", "He waited...", "The New York Times", "About Home Insurance", "either / or"]
+    go = ["Home · News · Sport · Contact", "Home About Products Contact", "Home | About us", "of%%% is*** the&&& at$$$",
+          "BUY IT NOW!!", "© 2024 Example Inc. All rights reserved.", "Terms of Use - Privacy Policy",
+          "Please enable JavaScript to view this page.", "The match was close… Read more »"]
+    rows = spark.createDataFrame([("\n".join(stay + go),)], "text string")
+    assert quality.clean(rows).first()["clean_text"].split("\n") == stay
+
+
 def test_secrets_are_found_and_hidden(spark):
     """The credentials are made up for the test."""
     key = "q7Zt9LmXv2Rk4WbN8cYp3HdF"
