@@ -25,13 +25,19 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: one with the smallest id, nulls last.
 
-    Rows that repeat an id are one document: they stay or go together.
+    Rows that repeat an id, or have none, are documents of their own. Their numbers are
+    stored, since every pass over the texts must see the same ones.
     """
-    groups = ngram_join.ngram_components(docs, "doc_id", "text", n=5, percent=80)
-    return docs.join(groups.where("id != component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(
-        *docs.columns)
+    path = f"{fresh_folder(spark, 'numbered')}/documents"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = ngram_join.ngram_components(numbered, "__row", "text", n=5, percent=80)
+    first = F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row")
+    kept = (numbered.select("__row", "doc_id").join(groups.withColumnRenamed("id", "__row"), "__row")
+            .groupBy("component").agg(first))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

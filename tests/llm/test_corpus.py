@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import (archives, language, licenses, mixing, near_vectors, ngram_join, packing, quality,
                           secrets, sharding)
 from starmart.llm.common import word_count
@@ -77,6 +78,15 @@ def test_large_group_of_copies_around_the_threshold(spark):
     assert got == expected
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(
+        [(1, a), (2, b), (3, c), (None, d), (4, None), (4, None)])
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_blocks_of_the_matrix_connect_the_same_parts_as_set_overlaps(blocks):
     rng = np.random.default_rng(4)
