@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -30,6 +32,14 @@ ARC_FIELDS = {
         "length"),
 }
 
+#: Header lines by ARC version. The date tells where a URL with spaces ends.
+_ARC_HEADERS = {version: re.compile(
+    rb"^([A-Za-z][A-Za-z0-9+.-]*:[^\n]*?) (\S+) (\d{8,17}) ([^\n]*?)" + rb" \S+" * (len(fields) - 5)
+    + rb" (\d+)[ \t\r]*\n", re.MULTILINE) for version, fields in ARC_FIELDS.items()}
+_BLANK = re.compile(rb"\s*")
+
+_LOG = logging.getLogger(__name__)
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 #: Bytes of records handed from Python to Spark at once.
@@ -54,30 +64,37 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[:end + 4], block[end + 4:]) if end >= 0 else (block, b"")
 
 
-def parse_arc(content: bytes) -> Iterator[tuple]:
+def parse_arc(content: bytes, name: str = "archive") -> Iterator[tuple]:
     """Records of an ARC file: position, url, ip, date, content_type, http_header, payload.
 
-    Blank lines between records are skipped. Reading stops at a header line that
-    does not fit the archive's version; a record cut off by the end of the file has
-    the bytes that are there.
+    Blank lines between records are skipped. If no header line follows a record, its
+    declared length is wrong: reading goes on at the next line that fits the archive's
+    version, even inside the declared length, and bytes that belong to no record are
+    logged under ``name``. A record cut off by the end of the file has the bytes that
+    are there.
     """
-    at, fields = 0, ARC_FIELDS[1]
-    while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at:end if end >= 0 else len(content)].strip()
-        if not line:
-            at = end + 1 if end >= 0 else len(content)
-            continue
-        parts = line.decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
-        if line.startswith(b"filedesc:"):
-            parts = line.decode("utf-8", "replace").rsplit(" ", 4)
-        if not parts[-1].isdigit() or len(parts) < 5 or end < 0:
-            return
-        block = content[end + 1:end + 1 + int(parts[-1])]
-        if line.startswith(b"filedesc:"):
-            fields = ARC_FIELDS.get(int(block[:1]) if block[:1].isdigit() else 1, ARC_FIELDS[1])
-        yield (at, *parts[:4], *_split_http(block))
-        at = end + 1 + int(parts[-1])
+    def skipped(first: int, last: int) -> None:
+        if size := len(content[first:last].rstrip()):
+            _LOG.warning("%s: skipped %d bytes at %d that belong to no record", name, size, first)
+
+    line = _ARC_HEADERS[1]
+    found = line.search(content)
+    skipped(_BLANK.match(content).end(), found.start() if found else len(content))
+    while found:
+        start, stop = found.end(), found.end() + int(found[5])
+        if found[1].startswith(b"filedesc:"):
+            version = content[start:start + 1]
+            line = _ARC_HEADERS.get(int(version) if version.isdigit() else 1, _ARC_HEADERS[1])
+        after = _BLANK.match(content, stop).end()
+        following = line.match(content, after)
+        if not following and (after < len(content) or stop > len(content)):
+            following = line.search(content, start)
+            if following:  # a line break ends the record before it
+                stop = min(stop, max(start, following.start() - 1))
+            skipped(_BLANK.match(content, stop).end(), following.start() if following else len(content))
+        yield (found.start(), *(x.decode("utf-8", "replace") for x in found.groups()[:4]),
+               *_split_http(content[start:stop]))
+        found = following
 
 
 def parse_warc(content: bytes) -> Iterator[tuple]:
@@ -129,7 +146,7 @@ def _read(spark: SparkSession, path: str, schema: str,
 def read_arc(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """One row per record of the ARC files at ``path``, the ``filedesc`` records left out."""
     def rows_of(name: str, content: bytes) -> Iterator[tuple]:
-        for at, url, ip, date, kind, header, payload in parse_arc(content):
+        for at, url, ip, date, kind, header, payload in parse_arc(content, name):
             if not url.startswith("filedesc:"):
                 yield name, at, url, ip, date, kind, header, payload, len(payload), payload_digest(payload)
     return _read(spark, path, ARC_SCHEMA, rows_of, columns)

@@ -252,6 +252,23 @@ def test_archives_keep_every_byte(spark, tmp_path):
     assert rows[1]["refers_to"] == rows[2]["record_id"] and re.fullmatch(r"2024-01-02T03:04:05Z", rows[0]["date"])
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("off", [-3, 0, 5, 60, 10_000])
+def test_archives_go_on_after_a_wrong_length(version, off, caplog):
+    """The archive is made up, and one declared length in it is wrong on purpose."""
+    more = " 200 - - 0 t.arc" if version == 2 else ""
+    about = b"%d 0 test\n" % version
+    arc = b"filedesc://t.arc 0.0.0.0 20240101000000 text/plain %d\n" % len(about) + about + b"\n"
+    bodies = [b"first body", b"second body", b"third body", b"last body"]
+    for i, body in enumerate(bodies):
+        size = len(body) + (off if i == 1 else 0)
+        arc += f"http://host/{i} b 192.0.2.1 20240102030405 text/html{more} {size}\n".encode() + body + b"\n"
+    got = [(r[1], r[-1]) for r in archives.parse_arc(arc)][1:]
+    bodies[1] = bodies[1][:off] if off < 0 else bodies[1]
+    assert got == [(f"http://host/{i} b", body) for i, body in enumerate(bodies)]
+    assert ("skipped 3 bytes" in caplog.text) == (off < 0)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.ngram_components(none, "doc_id", "text").count() == 0
