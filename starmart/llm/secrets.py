@@ -25,8 +25,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: What the models score. Letters alone are words, so a digit is asked for.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: What the models score.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_DIGIT, _LETTERS = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]{2,}")
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.full(128, len(_ALPHABET), np.int64)
@@ -35,6 +36,12 @@ _CODE[[ord(c) for c in _ALPHABET]] = np.arange(len(_ALPHABET))
 #: Mean log-likelihood ratio a character above which a token counts as random.
 THRESHOLD = 0.5
 
+#: The same for tokens without a digit, most of which are words. Of held-out random strings of 16
+#: letters it finds over 99 % in mixed case and 89 % in one case; long ordinary words stay below.
+LETTERS_THRESHOLD = 1.5
+#: Fewest different letters of such a token; rows of one letter and laughter have less.
+LEAST_LETTERS = 8
+
 #: Most labelled strings of either class that training uses.
 TRAINING_STRINGS = 20_000
 
@@ -76,6 +83,21 @@ def score(model: np.ndarray, token: str) -> float:
     return float(model[codes[:-1], codes[1:]].mean())
 
 
+def is_random(model: np.ndarray, token: str, threshold: float = THRESHOLD) -> bool:
+    """Whether a token looks random.
+
+    Without a digit, only its runs of letters count, those in capitals as small ones,
+    so that paths, rules and headings are judged by their words.
+    """
+    if _DIGIT.search(token):
+        return score(model, token) > threshold
+    runs = [w.lower() if w.isupper() else w for w in _LETTERS.findall(token)]
+    pairs = sum(len(w) - 1 for w in runs)
+    if 2 * pairs < len(token) or len(set("".join(runs).lower())) < LEAST_LETTERS:
+        return False
+    return sum(score(model, w) * (len(w) - 1) for w in runs) > max(threshold, LETTERS_THRESHOLD) * pairs
+
+
 def ordinary_strings(docs: DataFrame, text_col: str, n: int = TRAINING_STRINGS) -> list[str]:
     """Labelled examples of ordinary identifiers from the corpus itself.
 
@@ -110,7 +132,7 @@ def scan(docs: DataFrame, id_col: str, text_col: str, model: np.ndarray,
         found = base_spans(text)
         more = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text)
                 if not any(s < m.end() and m.start() < e for s, _, e in found)
-                and score(model, m[0]) > threshold]
+                and is_random(model, m[0], threshold)]
         return sorted(found + more)
 
     def make():
@@ -133,7 +155,7 @@ def redact(docs: DataFrame, text_col: str, model: np.ndarray, mark: str = "[secr
             return text
         out, done = [], 0
         found = base_spans(text)
-        found += [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if score(model, m[0]) > threshold]
+        found += [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if is_random(model, m[0], threshold)]
         for start, _, end in sorted(found):
             if end > done:
                 out += [text[done:start], mark] if start >= done else []

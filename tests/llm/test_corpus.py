@@ -198,6 +198,21 @@ def test_secrets_are_found_and_hidden(spark):
     assert key not in hidden[0] and hidden[0].endswith("ordinary_identifier_name_12") and hidden[1] is None
 
 
+def test_secrets_of_letters_alone(spark):
+    """The keys are random strings, made up for the test."""
+    corpus = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = secrets.train_on(corpus, "text")
+    rng, letters = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    for alphabet, least in ((letters, 0.98), (letters[:26], 0.85), (letters[26:], 0.85)):
+        keys = ["".join(rng.choices(alphabet, k=rng.randint(16, 32))) for _ in range(500)]
+        assert sum(secrets.is_random(model, k) for k in keys) >= least * len(keys)
+    for word in ("internationalization", "INTERNATIONALIZATION", "getElementsByTagName", "path/to/some/directory",
+                 "----------------", "xxxxxxxxxxxxxxxxxxxx", "ACKNOWLEDGEMENTS-AND-CREDITS"):
+        assert not secrets.is_random(model, word), word
+    long_words = {w for r in corpus.select("text").collect() for w in re.findall(r"\b[A-Za-z]{16,}\b", r["text"] or "")}
+    assert long_words and sum(secrets.is_random(model, w) for w in long_words) <= 0.01 * len(long_words)
+
+
 def test_language_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0
