@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (language, licenses, mixing, near_vectors, ngram_join, packing, quality, secrets,
-                          sharding)
-from starmart.llm.common import word_count
+from starmart.llm import (language, licenses, mixing, near_vectors, ngram_join, packing, quality, search, secrets,
+                          sharding, vector_codes, wrappers)
+from starmart.llm.common import stored, word_count
+from starmart.session import fresh_folder
 from starmart.sources.tables import read_table
 
 #: Shards of the published corpus.
@@ -102,3 +103,27 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Whether each document is kept after its lines are cleaned, with the counts behind it."""
     return quality.clean(_documents(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, found through its site's wrapper."""
+    found = wrappers.extract(read_table(spark, root, "pages"), "page_id", "url", "html")
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark text, to see where benchmarks leak into the corpus."""
+    folder = fresh_folder(spark, "index")
+    search.build_index(_documents(spark, root), "doc_id", "text", folder)
+    found = search.search(spark, folder, read_table(spark, root, "benchmark"), "item_id", "text", 10)
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as a code of eight bytes, with its error and that of all vectors of its label."""
+    codes, codebooks = vector_codes.compress(read_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+    codes = stored(codes)
+    labels = codes.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("own"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
