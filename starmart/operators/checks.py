@@ -210,8 +210,9 @@ class IntegrityError(ValueError):
     """A table about to be written breaks an integrity rule."""
 
 
-def require_clean(violations: DataFrame, what: str) -> None:
-    """Raise when ``violations`` has any row."""
-    sample = violations.limit(5).collect()
+def require_clean(violations: dict[str, DataFrame]) -> None:
+    """Raise when any table of violations, given by what it shows, has a row. All are run as one query."""
+    sample = union_all([rows.select(F.lit(what).alias("what"), F.to_json(F.struct("*")).alias("row"))
+                        for what, rows in violations.items()]).limit(5).collect()
     if sample:
-        raise IntegrityError(f"{what}: {len(sample)}+ violations, e.g. {sample}")
+        raise IntegrityError("; ".join(f"{r['what']}: {r['row']}" for r in sample))

@@ -112,10 +112,10 @@ def new_facts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return first.join(known, "grade_id", "left_anti")
 
 
-def unresolved(lines: DataFrame, student: DataFrame, course: DataFrame, school: DataFrame,
-               calendar: DataFrame) -> DataFrame:
-    """Accepted lines that do not resolve, with the dimensions they missed
-    (student, course, school, date, comma-separated in that order)."""
+def resolve_or_name(lines: DataFrame, student: DataFrame, course: DataFrame, school: DataFrame,
+                    calendar: DataFrame) -> DataFrame:
+    """Every line with the keys it matches and ``missing``, the dimensions it doesn't match
+    (student, course, school, date, comma-separated in that order; empty if it resolves)."""
     keyed = lookup_keys(lines, course, school, calendar, "left")
     withv = attach_version(keyed, student, "left")
     parts = [
@@ -124,8 +124,13 @@ def unresolved(lines: DataFrame, student: DataFrame, course: DataFrame, school:
         F.when(F.col("school_sk").isNull(), F.lit("school")),
         F.when(F.col("exam_date_sk").isNull(), F.lit("date")),
     ]
-    missing = F.concat_ws(",", *parts)
-    return (withv.withColumn("missing", missing).where(F.col("missing") != "")
+    return withv.withColumn("missing", F.concat_ws(",", *parts))
+
+
+def unresolved(lines: DataFrame, student: DataFrame, course: DataFrame, school: DataFrame,
+               calendar: DataFrame) -> DataFrame:
+    """Accepted lines that do not resolve, with the dimensions they missed."""
+    return (resolve_or_name(lines, student, course, school, calendar).where(F.col("missing") != "")
             .select("file_name", "received_at", "line_no", "grade_id", "student_code", "missing"))
 
 

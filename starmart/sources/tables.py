@@ -1,7 +1,7 @@
 """Read warehouse tables and raw feeds stored as Parquet under one folder.
 
 A table called ``name`` lives at ``<root>/<name>.parquet`` (a file or a folder
-of part files). Reads are lazy: Catalyst prunes columns and pushes filters
+of part files); tables that loads have changed are read as of their last change. Reads are lazy: Catalyst prunes columns and pushes filters
 into the Parquet scan.
 """
 
@@ -11,6 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.schemas import WAREHOUSE_TABLES
+from starmart.sources.versions import TableStore
+
 FEED_TABLES = {
     "school": "school_feed",
     "course": "course_feed",
@@ -26,6 +29,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table by name."""
+    if name in WAREHOUSE_TABLES:
+        store = TableStore(spark, root)
+        if name in store.version()["tables"]:
+            return TableStore(spark, root, WAREHOUSE_TABLES).read(name)
     return spark.read.parquet(table_path(root, name))
 
 

@@ -159,7 +159,7 @@ def test_refused_write_leaves_table_unchanged(spark):
     wh.replace("t", first)
 
     def refuse(staged):
-        checks.require_clean(checks.unique(staged, "t", "grade_id"), "repeats")
+        checks.require_clean({"repeats": checks.unique(staged, "t", "grade_id")})
 
     with pytest.raises(checks.IntegrityError):
         wh.replace("t", spark.createDataFrame([(3,), (3,)], "grade_id long"), refuse)
