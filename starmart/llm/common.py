@@ -33,6 +33,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def sample(rows: DataFrame, most: int, within: str | None = None) -> DataFrame:
+    """About ``most`` different rows, never more, of the table or of each value of ``within``.
+
+    Rows fall into ``most`` classes by a hash of their content, and each class gives the one
+    with the smallest hash. So repeats count once, runs agree, and tasks pass on at most one
+    number a class however many rows there are. Values of ``within`` must not be null.
+    """
+    keys = [within] if within else []
+    hashed = rows.withColumn("__order", F.xxhash64(*rows.columns)).withColumn(
+        "__class", F.pmod(F.xxhash64("__order"), F.lit(most)))
+    least = hashed.groupBy(*keys, "__class").agg(F.min("__order").alias("__order"))
+    # No larger than the sample itself, which callers collect.
+    return hashed.join(F.broadcast(least), [*keys, "__class", "__order"], "left_semi").select(*rows.columns).distinct()
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: list[T.StructField],
               make: Callable[[], Callable[[list[str | None]], tuple[list[int], list]]]) -> DataFrame:
     """Run a Python step over every text, in Arrow batches.

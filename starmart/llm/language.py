@@ -12,11 +12,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.common import map_texts
+from starmart.llm.common import map_texts, sample
 
 #: Bytes in a window.
 WINDOW = 128
@@ -111,8 +111,8 @@ def as_windows(text: bytes) -> np.ndarray:
 
 
 def training_windows(docs: DataFrame, text_col: str, lang_col: str, usable: Column,
-                     sample: int = SAMPLE) -> list[tuple[bytes, str]]:
-    """At most ``sample`` labelled windows of each language, from rows where ``usable`` holds.
+                     most: int = SAMPLE) -> list[tuple[bytes, str]]:
+    """At most ``most`` different labelled windows of each language, from rows where ``usable`` holds.
 
     The window's place in its text and the choice of rows follow from a hash of the
     text, so they are spread evenly and runs agree.
@@ -121,11 +121,9 @@ def training_windows(docs: DataFrame, text_col: str, lang_col: str, usable: Colu
     spread = F.xxhash64(F.lit(1), F.col(text_col))
     start = F.pmod(spread, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
     rows = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(WINDOW)).alias("window"),
-        F.xxhash64(F.col(text_col)).alias("order"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "window"))
-    picked = rows.withColumn("place", place).where(F.col("place") <= sample)
-    return [(bytes(r["window"]), r["lang"]) for r in picked.orderBy("lang", "place").collect()]
+        F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(WINDOW)).alias("window"))
+    picked = sample(rows, most, "lang").orderBy("lang", F.xxhash64("window"), "window")
+    return [(bytes(r["window"]), r["lang"]) for r in picked.collect()]
 
 
 def identify(docs: DataFrame, id_col: str, text_col: str, net: Network | None) -> DataFrame:
@@ -133,7 +131,8 @@ def identify(docs: DataFrame, id_col: str, text_col: str, net: Network | None) -
 
     ``score`` is the mean probability of the language over the text's windows. Texts
     that are null or have no letters are ``und`` with score 0, and so is every text
-    if there is no network because nothing was labelled.
+    if there is no network because nothing was labelled. Equally likely languages go by
+    name. Rows that repeat get equal results, and an empty table gives an empty one.
     """
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 

@@ -2,7 +2,8 @@
 
 Each source gets a share of all words by its weight, at most ``most`` times its
 own size; what a capped source leaves is shared among the others. Within a
-source every document first gets the whole number of copies that is certain.
+source longer documents may expect more copies than short ones, and every document
+first gets the whole number of copies that is certain.
 The rest is a sample without replacement: documents are ranked by their random
 odds u / (1 - u) divided by their inclusion odds p / (1 - p), and the first ones
 are taken until the source's remaining words are reached.
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import running_totals, stored
 
+#: How much more than a source's mean a document may expect at most, as a share of it.
+TILT = 0.5
+
 
 def source_targets(sizes: DataFrame, weight: Column, most: int) -> DataFrame:
     """Words each source should contribute: ``source, source_size, target``.
@@ -46,6 +50,25 @@ def source_targets(sizes: DataFrame, weight: Column, most: int) -> DataFrame:
         F.col("cap"), F.coalesce(F.col("rate") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
+def expected_copies(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Add ``expected``, how many copies of a document the mix takes on average.
+
+    It grows with the logarithm of the size, around the source's mean, in such a way that a
+    source's expected words are its target and no document expects more than ``most`` copies.
+    """
+    log, weight = F.log("size"), F.sum("size")
+    middle = F.round(F.sum(F.col("size") * log) / weight, 6)  # rounded, so that the order of adding doesn't matter
+    shape = sizes.where("size > 0").groupBy(F.col("source").alias("own")).agg(
+        middle.alias("middle"), F.greatest(F.max(log) - middle, middle - F.min(log)).alias("spread"))
+    ratio = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(most)))
+    above = F.coalesce(F.try_divide(log - F.col("middle"), "spread"), F.lit(0.0))
+    tilt = F.least(F.lit(TILT), F.coalesce(F.try_divide(F.lit(float(most)), ratio) - 1, F.lit(0.0)))
+    return (sizes.withColumnRenamed("source", "__source")
+            .join(targets.join(shape, F.col("source").eqNullSafe(F.col("own")), "left"),
+                  F.col("__source").eqNullSafe(F.col("source")))
+            .select("id", "source", "size", "source_size", "target", (ratio * (1 + tilt * above)).alias("expected")))
+
+
 def copies(docs: DataFrame, id_col: str, size: Column, source_col: str, weight: Column,
            most: int = 3, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
@@ -59,16 +82,13 @@ def copies(docs: DataFrame, id_col: str, size: Column, source_col: str, weight:
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                size.alias("size")))
     targets = source_targets(sizes, weight, most)
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.col("ratio") - F.col("whole")
     u = (F.xxhash64(F.lit(seed), F.col("id").cast("string")).bitwiseAND((1 << 52) - 1) + 0.5) / (1 << 52)
-    rows = (sizes.withColumnRenamed("source", "__source")
-            .join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("__source")
-            .withColumn("ratio", F.least(ratio, F.lit(float(most))))
-            .withColumn("whole", F.floor("ratio"))
-            .withColumn("rank", (u / (1 - u)) / (F.greatest(chance, F.lit(1e-12)) / (1 - chance))))
+    chance = F.greatest(F.col("expected") - F.col("whole"), F.lit(1e-12))
+    rows = (expected_copies(sizes, targets, most).withColumn("whole", F.floor("expected"))
+            .withColumn("rank", (u / (1 - u)) / (chance / (1 - chance))))
     ranked = running_totals(rows, ["rank", "id"], {"before": "size"}, within="source")
-    wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    extra = (wanted > 0) & (F.col("before") + F.col("size") / 2 <= wanted)
-    return ranked.select("id", "source", "size", "source_size", "target",
-                         (F.col("whole") + extra.cast("long")).alias("copies"))
+    certain = rows.groupBy(F.col("source").alias("own")).agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
+    wanted = F.col("target") - F.col("certain")
+    extra = (wanted > 0) & (F.col("before") + F.col("size") / 2 <= wanted) & (F.col("whole") < most)
+    return ranked.join(certain, F.col("source").eqNullSafe(F.col("own"))).select(
+        "id", "source", "size", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"))

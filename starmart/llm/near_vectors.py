@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import sample, stored
 from starmart.llm.components import components
 
 #: Reference points: this many times the root of the number of vectors, at most the limit.
@@ -32,7 +32,7 @@ BLOCK = 2048
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
     """Reference points, as unit rows: a bounded sample decided by a hash, close ones left out."""
     most = min(MOST_PIVOTS, math.ceil(PIVOTS_A_ROOT * math.sqrt(n)))
-    rows = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(most).collect()
+    rows = sample(vectors.select("vector"), most).orderBy(F.xxhash64("vector"), "vector").collect()
     points = np.array([r["vector"] for r in rows], np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     kept: list[int] = []

@@ -15,6 +15,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from starmart.llm.common import map_texts, running_totals, stored
 
@@ -53,11 +55,21 @@ def id_encoder(definition: str) -> Callable[[str], bytes]:
 
     ``definition`` is the content of a byte-level BPE's tokenizer file; its merges are
     run by ``tiktoken``, which gives the same ids several times faster. Added tokens
-    written out in a text, such as an end mark, get their own ids.
+    written out in a text, such as an end mark, get their own ids. Texts that ``tiktoken``
+    refuses, those with a million white-space characters in a row, go to ``tokenizers``.
     """
     ranks, added = _vocabulary(definition)
     bpe = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: np.array(bpe.encode(text, allowed_special="all"), "<u4").tobytes()
+    whole = cache(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> bytes:
+        try:
+            ids = bpe.encode(text, allowed_special="all")
+        except ValueError:
+            ids = whole().encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, length: int,

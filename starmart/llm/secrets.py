@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.common import map_texts
+from starmart.llm.common import map_texts, sample
 
 #: Kinds of spans, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -105,8 +105,8 @@ def ordinary_strings(docs: DataFrame, text_col: str, n: int = TRAINING_STRINGS)
     taken from at most ``n / 4`` lines; which lines is decided by a hash, so runs agree.
     """
     lines = docs.select(F.explode(F.split(F.col(text_col), "\n")).alias("line"))
-    picked = (lines.select(F.expr("substring(line, 1, 400)").alias("line"))
-              .orderBy(F.xxhash64("line"), "line").limit(n // 4).collect())
+    picked = (sample(lines.select(F.expr("substring(line, 1, 400)").alias("line")), n // 4)
+              .orderBy(F.xxhash64("line"), "line").collect())
     words = [w for r in picked for w in re.findall(r"[A-Za-z]{3,}(?:[_-][A-Za-z]+)*", r["line"])][:n]
     # Identifiers in code join words: pairs stand for them.
     return words + [f"{a}{joint}{b}" for a, b, joint in zip(words, words[1:], "_-1" * len(words))] + [

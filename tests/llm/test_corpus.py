@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starmart.llm import (archives, language, licenses, mixing, near_vectors, ngram_join, packing, quality,
                           secrets, sharding)
-from starmart.llm.common import word_count
+from starmart.llm.common import sample, word_count
 from starmart.llm.queries import repeating_weights
 
 SCHEMA = "doc_id long, text string, source string, lang string, shard string"
@@ -93,10 +93,14 @@ def test_blocks_of_the_matrix_connect_the_same_parts_as_set_overlaps(blocks):
     sets = [np.sort(rng.choice(2500, rng.integers(1, 2400), replace=False)) for _ in range(40)]
     part, block = rng.integers(0, 15, 40), rng.integers(0, blocks, 40)
     a, b = ngram_join.connected(part, block, pa.array(sets, pa.list_(pa.int64())), 40)
-    expected = {tuple(sorted((part[i], part[j]))) for i in range(40) for j in range(i)
-                if part[i] != part[j] and (blocks == 1 or block[i] != block[j])
-                and 100 * len(np.intersect1d(sets[i], sets[j])) >= 40 * len(np.union1d(sets[i], sets[j]))}
-    assert expected and set(zip(a.tolist(), b.tolist())) == expected
+    root = list(range(15))
+    for i in range(40):
+        for j in range(i):
+            if (part[i] != part[j] and (blocks == 1 or block[i] != block[j])
+                    and 100 * len(np.intersect1d(sets[i], sets[j])) >= 40 * len(np.union1d(sets[i], sets[j]))):
+                low, high = sorted((root[part[i]], root[part[j]]))
+                root = [low if r == high else r for r in root]
+    assert dict(zip(a.tolist(), b.tolist())) == {p: r for p, r in enumerate(root) if p != r} != {}
 
 
 def test_near_vectors_equal_brute_force(spark):
@@ -122,6 +126,29 @@ def test_mix_comes_near_its_targets(docs):
     assert max(r["copies"] for r in rows) <= 3
 
 
+def test_documents_are_taken_as_often_as_expected(spark):
+    """Equal sources and documents of equal size stand for as many draws."""
+    sizes = [1, 2, 5, 10, 20, 20, 50, 100, 200, 400]
+    rows = [(100 * (60 * s + k) + i, f"{s:03d}", n) for s in range(30) for k in range(60) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows + [(-1, "all", 600_000)], "i long, source string, n long")
+    weight = F.when(F.col("source") == "all", 1.0).otherwise(0.05)
+    got = mixing.copies(docs, "i", F.col("n"), "source", weight).where("source != 'all'")
+    mean = dict(got.groupBy(F.pmod("id", F.lit(100))).agg(F.avg("copies")).collect())
+    sized = docs.select(F.col("i").alias("id"), "source", F.col("n").alias("size"))
+    expected = dict(mixing.expected_copies(sized, mixing.source_targets(sized, weight, 3), 3).where("source != 'all'")
+                    .groupBy(F.pmod("id", F.lit(100))).agg(F.avg("expected")).collect())
+    assert expected[9] > expected[4] + 0.1 > expected[0] + 0.2
+    assert all(abs(mean[i] - expected[i]) < 0.06 for i in expected), (mean, expected)
+
+
+def test_samples_are_bounded_and_hold_no_repeats(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 7, id) AS x", "if(id % 2 = 0, 'a', 'b') AS g").repartition(40)
+    got = [tuple(r) for r in sample(rows, 50, "g").collect()]
+    assert len(got) == len(set(got)) == 100 and sum(g == "a" for _, g in got) == 50
+    assert set(got) == {tuple(r) for r in sample(rows.repartition(3), 50, "g").collect()}
+    assert sample(rows.limit(0), 50).count() == 0
+
+
 def test_shards_are_contiguous_and_even(docs):
     sized = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 16)
     rows = sorted(sharding.assign_shards(sized, 4).collect(), key=lambda r: r["doc_id"])
@@ -159,7 +186,8 @@ def test_token_ids_equal_the_tokenizers_own():
         definition = f.read()
     reference, encode = Tokenizer.from_str(definition), packing.id_encoder(definition)
     for text in ("", "it's  'll\n\n we", "  x  y ", "１２ ab3 é 漢字 🙂", "one <|endoftext|> two",
-                 "<|endoftext|><|endoftext|>\n  <|endoftext", "a  <|endoftext|>  b"):
+                 "<|endoftext|><|endoftext|>\n  <|endoftext", "a  <|endoftext|>  b", "a" + " " * 1_000_000 + "b",
+                 "\n" * 1_000_000):
         assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
