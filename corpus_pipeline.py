@@ -17,22 +17,30 @@ from starmart.session import fresh_folder
 from starmart.sources.tables import read_table
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, as ids may repeat or be missing.
+
+    They are stored, since every pass over them must see the same numbers.
+    """
+    path = f"{fresh_folder(spark, 'numbered')}/documents"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk lines, and documents that are poor or lose too much of their text."""
-    judged = quality.clean(docs).where("kept")
-    return judged.withColumn("text", F.col("clean_text")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    # The verdict's columns must not meet those that documents bring along.
+    judged = quality.clean(docs.select("text", F.struct(*docs.columns).alias("__doc"))).where("kept")
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
+    return judged.select(*[changed.get(c, F.col("__doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: one with the smallest id, nulls last.
 
-    Rows that repeat an id, or have none, are documents of their own. Their numbers are
-    stored, since every pass over the texts must see the same ones.
+    Rows that repeat an id, or have none, are documents of their own.
     """
-    path = f"{fresh_folder(spark, 'numbered')}/documents"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = spark.read.parquet(path)
+    numbered = _numbered(spark, docs)
     groups = ngram_join.ngram_components(numbered, "__row", "text", n=5, percent=80)
     first = F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row")
     kept = (numbered.select("__row", "doc_id").join(groups.withColumnRenamed("id", "__row"), "__row")
@@ -48,9 +56,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their weights' share of all words."""
-    mix = mixing.copies(docs, "doc_id", word_count(F.col("text")), "source", repeating_weights(5, 2, 1))
-    often = mix.groupBy(F.col("id").alias("__id")).agg(F.max("copies").cast("int").alias("__copies")).where("__copies > 0")
-    return (docs.join(often, F.col("doc_id").eqNullSafe(F.col("__id")))
+    numbered = _numbered(spark, docs)
+    mix = mixing.copies(numbered, "__row", word_count(F.col("text")), "source", repeating_weights(5, 2, 1))
+    often = mix.where("copies > 0").select(F.col("id").alias("__row"), F.col("copies").cast("int").alias("__copies"))
+    return (numbered.join(often, "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))
 
 
