@@ -79,7 +79,8 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
     """How frequent n-grams are: logarithms, by the first bits of an n-gram's hash.
 
     Each task counts in a table of its own, whose size is fixed, and sends it in
-    compressed slices.
+    compressed slices of logarithms, a byte each. They are exact for small counts; for large
+    ones that is enough, as frequencies only decide which n-grams are tried first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
@@ -88,7 +89,7 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
                 grams = [shingles(t, n) for t in b.column(0).slice(at, 500).to_pylist()]
                 slots, often = np.unique(_slots(np.concatenate(grams), FREQUENCY_BITS), return_counts=True)
                 table[slots] += often.astype(np.uint32)
-        part = TaskContext.get().partitionId() % 64
+        part = TaskContext.get().partitionId() % 16
         for at in range(0, len(table), _SLICE):
             if table[at:at + _SLICE].any():
                 yield packed(at, part, table[at:at + _SLICE])
@@ -98,21 +99,26 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
         for b in parts:
             at = b.column("at")[0].as_py()
             for counts in b.column("counts"):
-                total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+                total += value[np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)]
         yield packed(at, 0, total)
 
     def packed(at: int, part: int, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part]), pa.array(
-            [zlib.compress(counts.tobytes(), 1)])], ["at", "part", "counts"])
+            [zlib.compress(logarithm(counts).tobytes(), 1)])], ["at", "part", "counts"])
+
+    def logarithm(counts: np.ndarray) -> np.ndarray:
+        return (np.log2(counts + 1.0) * 7.9).astype(np.uint8)
+
+    value = np.minimum(np.ceil(2 ** (np.arange(256) / 7.9) - 1), 2 ** 32 - 1).astype(np.uint32)
 
     schema = "at long, part long, counts binary"
     # Tasks' slices are added in two steps, so that no task gets one from every other task.
     sums = (texts.mapInArrow(count, schema).groupBy("at", "part").applyInArrow(add, schema)
             .groupBy("at").applyInArrow(add, schema))
-    table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+    table = np.zeros(1 << FREQUENCY_BITS, np.uint8)
     for r in sums.collect():
-        table[r["at"]:r["at"] + _SLICE] = np.frombuffer(zlib.decompress(r["counts"]), np.uint32)
-    return (np.log2(table + 1.0) * 7.9).astype(np.uint8)
+        table[r["at"]:r["at"] + _SLICE] = np.frombuffer(zlib.decompress(r["counts"]), np.uint8)
+    return table
 
 
 def wanted_hashes(rows: DataFrame) -> np.ndarray:
