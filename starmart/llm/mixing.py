@@ -66,23 +66,24 @@ def expected_copies(sizes: DataFrame, targets: DataFrame, most: int) -> DataFram
     return (sizes.withColumnRenamed("source", "__source")
             .join(targets.join(shape, F.col("source").eqNullSafe(F.col("own")), "left"),
                   F.col("__source").eqNullSafe(F.col("source")))
-            .select("id", "source", "size", "source_size", "target", (ratio * (1 + tilt * above)).alias("expected")))
+            .select(*sizes.columns, "source_size", "target", (ratio * (1 + tilt * above)).alias("expected")))
 
 
 def copies(docs: DataFrame, id_col: str, size: Column, source_col: str, weight: Column,
-           most: int = 3, seed: int = 17) -> DataFrame:
+           most: int = 3, seed: int = 17, draw_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``id, source, size, source_size, target, copies``, one row per input
     row. A source's words are as near its target as whole documents allow: off
     by at most half of one document. Null sources form a source of their own;
     documents of size 0 may be taken and add nothing; rows that repeat an id draw
-    the same random number and are separate documents. Runs repeat exactly.
+    the same random number and are separate documents. Runs repeat exactly; where ids
+    change from run to run, ``draw_col`` names a column to draw the numbers from instead.
     """
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               size.alias("size")))
+                               size.alias("size"), F.col(draw_col or id_col).cast("string").alias("draw")))
     targets = source_targets(sizes, weight, most)
-    u = (F.xxhash64(F.lit(seed), F.col("id").cast("string")).bitwiseAND((1 << 52) - 1) + 0.5) / (1 << 52)
+    u = (F.xxhash64(F.lit(seed), F.col("draw")).bitwiseAND((1 << 52) - 1) + 0.5) / (1 << 52)
     chance = F.greatest(F.col("expected") - F.col("whole"), F.lit(1e-12))
     rows = (expected_copies(sizes, targets, most).withColumn("whole", F.floor("expected"))
             .withColumn("rank", (u / (1 - u)) / (chance / (1 - chance))))
