@@ -57,7 +57,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their weights' share of all words."""
     numbered = _numbered(spark, docs)
-    mix = mixing.copies(numbered, "__row", word_count(F.col("text")), "source", repeating_weights(5, 2, 1))
+    mix = mixing.copies(numbered, "__row", word_count(F.col("text")), "source", repeating_weights(5, 2, 1),
+                        draw_col="doc_id")
     often = mix.where("copies > 0").select(F.col("id").alias("__row"), F.col("copies").cast("int").alias("__copies"))
     return (numbered.join(often, "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))
