@@ -8,7 +8,7 @@ the row counts of the partitions before them (one small row per partition).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
@@ -31,20 +31,15 @@ def assign_keys(rows: DataFrame, order: list[str | Column], key: str, start: int
                 .sortWithinPartitions(*order)
                 .withColumn("_rid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
-    part = F.shiftright(F.col("_rid"), _LOW_BITS).alias("_part")
-    counts = (numbered.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
-              .orderBy("_part").collect())
-    offsets = {}
-    running = 0
-    for r in counts:  # one row per partition, never per data row
-        offsets[int(r["_part"])] = running
-        running += int(r["n"])
-    if not offsets:
-        return numbered.drop("_rid").withColumn(key, F.lit(None).cast(key_type))
-    mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    numbered = numbered.withColumn("_part", F.shiftright("_rid", _LOW_BITS))
+    # One row per partition, never per data row: small enough for one task and a broadcast.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    new_key = F.lit(start) + mapping[F.shiftright(F.col("_rid"), _LOW_BITS)] + local + F.lit(1)
-    return numbered.withColumn(key, new_key.cast(key_type)).drop("_rid")
+    new_key = (F.lit(start) + F.col("_offset") + local + F.lit(1)).cast(key_type)
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(key, new_key).drop("_part", "_rid", "_offset"))
 
 
 def max_key(df: DataFrame, key: str) -> int:
