@@ -23,9 +23,9 @@ def week_of_year(d: Column) -> Column:
 
 
 def academic_year(d: Column, start_month: int = ACADEMIC_YEAR_START_MONTH) -> Column:
-    """Label such as 2024-2025; the year turns on the first of ``start_month``."""
+    """Label such as 2024-2025; the year turns on the first of ``start_month``. Null for no date."""
     first = F.year(d) - F.when(F.month(d) < start_month, 1).otherwise(0)
-    return F.concat_ws("-", first.cast("string"), (first + 1).cast("string"))
+    return F.concat(first.cast("string"), F.lit("-"), (first + 1).cast("string"))
 
 
 def calendar_columns(d: Column) -> list[Column]:

@@ -29,8 +29,8 @@ def _div_round_half_away(num: Column, den: Column) -> Column:
     return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 
-def _scaled(units: Column, den: Column, places: int, precision: int) -> Column:
-    """units / den rounded once, returned as decimal(precision, places)."""
+def rounded_ratio(units: Column, den: Column, places: int, precision: int) -> Column:
+    """units / den, in units of the last place, rounded once; decimal(precision, places), null if den is 0."""
     q = _div_round_half_away(units, den)
     out = q.cast(f"decimal({precision},0)") / F.lit(10 ** places).cast(f"decimal({precision},0)")
     return F.when(den > 0, out.cast(f"decimal({precision},{places})"))
@@ -51,7 +51,7 @@ def rounded_mean(value: str | Column, places: int = 2, value_scale: int = 1,
         units = units * F.lit(10 ** (places - value_scale))
     else:
         n = n * F.lit(10 ** (value_scale - places))
-    return _scaled(units, n, places, precision)
+    return rounded_ratio(units, n, places, precision)
 
 
 def rounded_rate(flag: str | Column, places: int = 1, precision: int = 4) -> Column:
@@ -63,4 +63,4 @@ def rounded_rate(flag: str | Column, places: int = 1, precision: int = 4) -> Col
     c = F.col(flag) if isinstance(flag, str) else flag
     hits = F.count_if(F.coalesce(c, F.lit(False))).cast("long")
     rows = F.count(F.lit(1))
-    return _scaled(hits * F.lit(100 * 10 ** places), rows, places, precision)
+    return rounded_ratio(hits * F.lit(100 * 10 ** places), rows, places, precision)

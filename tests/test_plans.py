@@ -16,7 +16,7 @@ JOBS = [
     loading.point_in_time_join, loading.grade_id_conflicts, loading.fact_version_drift,
     loading.fact_load_file_report, reporting.star_join, reporting.avg_grade_by_school,
     reporting.grade_by_subject_area, reporting.top_students, reporting.gender_gap,
-    reporting.study_hours_impact, reporting.grade_trend_by_month, reporting.scd2_audit,
+    reporting.study_hours_impact, reporting.cohort_progress, reporting.grade_trend_by_month, reporting.scd2_audit,
     reporting.grade_percentiles_by_subject, reporting.distinct_students_by_school_approx,
     integrity.integrity_gate, integrity.check_no_overlap, integrity.check_foreign_keys,
 ]
