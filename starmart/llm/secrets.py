@@ -9,6 +9,8 @@ keys, long hexadecimal strings) are found by pattern and always reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -130,9 +132,11 @@ def scan(docs: DataFrame, id_col: str, text_col: str, model: np.ndarray,
 
     def spans_of(text: str) -> list[tuple[int, int, int]]:
         found = base_spans(text)
+        starts = [s for s, _, _ in found]
+        ends = list(accumulate((e for _, _, e in found), max, initial=0))
         more = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text)
-                if not any(s < m.end() and m.start() < e for s, _, e in found)
-                and is_random(model, m[0], threshold)]
+                # Of the spans that begin before the token ends, none reaches into it.
+                if ends[bisect_left(starts, m.end())] <= m.start() and is_random(model, m[0], threshold)]
         return sorted(found + more)
 
     def make():
