@@ -30,6 +30,24 @@ def _calendar_days(calendar: DataFrame) -> DataFrame:
                                        F.col("date_sk").alias("exam_date_sk")))
 
 
+def validity_slices(student: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Who is in force from when to when: versions cut so that no two of a student overlap.
+
+    Each slice runs from one start or end of the student's versions to the next. Of the versions
+    that cover it, the latest valid_from and then the largest key wins. Every step works by
+    student code, so the history is shuffled once.
+    """
+    v = (student.where("student_code IS NOT NULL AND valid_from < valid_to")
+         .select(F.col("student_code").alias("slice_code"), F.struct("valid_from", "student_sk", *keep).alias("version"),
+                 "valid_from", "valid_to"))
+    following = F.lead("slice_from").over(Window.partitionBy("slice_code").orderBy("slice_from"))
+    cuts = (v.select("slice_code", F.explode(F.array("valid_from", "valid_to")).alias("slice_from"))
+            .withColumn("slice_to", following).where("slice_from < slice_to"))
+    covered = cuts.join(v, "slice_code").where("valid_from <= slice_from AND slice_from < valid_to")
+    return (covered.groupBy("slice_code", "slice_from", "slice_to").agg(F.max("version").alias("version"))
+            .select("slice_code", "slice_from", "slice_to", "version.student_sk", *[f"version.{c}" for c in keep]))
+
+
 def attach_version(lines: DataFrame, student: DataFrame, how: str = "inner",
                    date_col: str = "exam_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the student version in force on each line's date.
@@ -39,26 +57,12 @@ def attach_version(lines: DataFrame, student: DataFrame, how: str = "inner",
     then the largest key wins. ``how='left'`` keeps unmatched lines with a
     null ``student_sk``.
 
-    Each distinct (student, day) is resolved once: the interval join runs on
-    those pairs (hashing on the code, the interval as a residual condition),
-    so its candidate pairs are days x versions per student, never lines x
-    versions, even for a student with a huge number of lines. The lines then
-    join the answers on (code, day), a plain equi-join.
+    Slices of a student don't overlap, so each line meets at most one and a single join
+    answers all lines. It hashes on the code; the interval is a residual condition.
     """
-    code, d = F.col("student_code"), F.col(date_col)
-    probes = lines.select(code, d).where(code.isNotNull() & d.isNotNull()).distinct()
-    v = student.select(F.col("student_code").alias("_v_code"), "student_sk",
-                       F.col("valid_from").alias("_v_from"), F.col("valid_to").alias("_v_to"),
-                       *[F.col(c).alias(f"_v_{c}") for c in keep])
-    cond = (code == F.col("_v_code")) & (F.col("_v_from") <= d) & (d < F.col("_v_to"))
-    pick = Window.partitionBy("student_code", date_col).orderBy(
-        F.col("_v_from").desc_nulls_last(), F.col("student_sk").desc_nulls_last())
-    answers = (probes.join(v, cond, "inner")
-               .withColumn("_rank", F.row_number().over(pick))
-               .where(F.col("_rank") == 1)
-               .select("student_code", date_col, "student_sk",
-                       *[F.col(f"_v_{c}").alias(c) for c in keep]))
-    return lines.join(answers, ["student_code", date_col], "left" if how == "left" else "inner")
+    d = F.col(date_col)
+    in_force = (F.col("student_code") == F.col("slice_code")) & (F.col("slice_from") <= d) & (d < F.col("slice_to"))
+    return lines.join(validity_slices(student, keep), in_force, how).drop("slice_code", "slice_from", "slice_to")
 
 
 def lookup_keys(lines: DataFrame, course: DataFrame, school: DataFrame,
