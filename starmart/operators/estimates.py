@@ -105,7 +105,8 @@ def fair_school_means(fact: DataFrame, student: DataFrame, course: DataFrame, sc
         def apply(x: np.ndarray) -> np.ndarray:
             by_school = spark.createDataFrame(list(zip(schools, x[1:].tolist())), "school_sk int, s double")
             by_course = spark.createDataFrame(list(zip(courses, x[1 + len(schools):].tolist())), "course_sk int, c double")
-            rows = cells.join(by_school, "school_sk").join(by_course, "course_sk")
+            # As small as the driver's own numbers; broadcast, they leave the grades where they are.
+            rows = cells.join(F.broadcast(by_school), "school_sk").join(F.broadcast(by_course), "course_sk")
             return vector(sums(rows, F.col("n") * (F.col("s") + F.col("c") + float(x[0])))) + np.append(0, pull * x[1:])
 
         exams = np.array([first[k][1] for k in keys], float)
