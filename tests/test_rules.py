@@ -104,6 +104,27 @@ def test_invalid_line_rejects_whole_file(spark):
     assert [(r["file_name"], r["line_no"]) for r in acc.collect()] == [("g2.csv", 1)]
 
 
+def test_lines_are_not_shuffled_to_meet_their_files(spark):
+    frame = grade_frame(spark, [grade_line(1, "1")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = validation.accepted_lines(frame, "grade")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_text_of_grade_lines_comes_back_as_delivered(spark):
+    # Made-up lines: plain spellings, then others of valid values.
+    rows = [grade_line(1, "7", value="14.0"), grade_line(2, "007", value="14"), grade_line(3, "-0", value="9.960")]
+    lines = validation.without_plain_text(validation.accepted_lines(grade_frame(spark, rows), "grade"))
+    assert [r["grade_id_text"] for r in lines.orderBy("line_no").collect()] == [None, "007", "-0"]
+    text = validation.delivered_text()
+    got = lines.orderBy("line_no").select(text["grade_id"], text["grade_value"], "value_2dp").collect()
+    assert [tuple(r) for r in got] == [("7", "14.0", Decimal("14.00")), ("007", "14", Decimal("14.00")),
+                                       ("-0", "9.960", Decimal("9.96"))]
+
+
 def test_first_resolving_line_of_a_repeated_id_is_stored(spark):
     # One id three times; the first names an unknown course.
     rows = [grade_line(1, "7", course="ZZZ0000", value="3.0"), grade_line(2, "7", value="14.0"),
