@@ -71,7 +71,8 @@ def fact_load_file_report(spark: SparkSession, root: str,
     raw = read_feed(spark, root, "grade")
     verdicts = validation.file_verdicts(validation.type_grade_lines(raw), "grade")
     lines, student, course, school, cal = _inputs(spark, root)
-    cand = load_candidates(lines, student, course, school, cal, load_ts)
+    # Counting takes no more of a line than its place and id.
+    cand = load_candidates(lines, student, course, school, cal, load_ts).select(*facts.ORDER, "grade_id")
     resolved = cand.groupBy("file_name").agg(F.count(F.lit(1)).alias("resolved"))
     appended = (facts.new_facts(cand, read_table(spark, root, "fact_grades"))
                 .groupBy("file_name").agg(F.count(F.lit(1)).alias("appended")))
