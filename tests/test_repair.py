@@ -59,6 +59,13 @@ def test_facts_that_break_rules_go_to_quarantine(spark, wh):
     assert wh.read("quarantined_grades").count() == 10
 
 
+def test_judged_facts_are_read_back_not_judged_again(spark, wh):
+    wh.replace("fact_grades", spark.createDataFrame([fact(1), fact(1), fact(2, grade_letter=None)], schemas.FACT_GRADES))
+    found = W.quarantine_facts(wh, calendar(spark, 2019, 2026))
+    assert found.inputFiles() and all("/judged_grades-" in f for f in found.inputFiles())
+    assert sorted((r["grade_id"], r["copies"]) for r in found.collect()) == [(1, 2), (2, 1)]
+
+
 def test_backfill_points_facts_to_the_rewritten_versions(spark, wh, tmp_path):
     feed = {"file_name": "a.csv", "received_at": dt.datetime(2024, 2, 1), "line_no": 1, "student_code": "S1", "first_name": "Ann",
             "last_name": "Doe", "gender": "F", "birth_date": "2006-05-04", "city": "C", "study_hours_per_week": "5",
