@@ -34,9 +34,13 @@ SEGMENT, QUERY_TERMS = 1 << 20, 1 << 20
 FIRST_VISIT = 16
 
 
+def _split(text: bytes) -> list[bytes]:
+    return text.translate(_FOLD).split()
+
+
 def terms(text: bytes) -> Counter:
     """How often each term occurs in a text."""
-    return Counter(text.translate(_FOLD).split())
+    return Counter(_split(text))
 
 
 def _utf8(text_col: str) -> Column:
@@ -59,15 +63,28 @@ def _segment(number: int, ids: pa.Array, lengths: list[int], sizes: list[int], c
         ["segment", "term", "ids", "norms", "often"])
 
 
+def document_totals(docs: DataFrame, text_col: str) -> DataFrame:
+    """One row ``n_docs, n_terms``: how many texts have a term, and all their terms with repeats."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_docs = n_terms = 0
+        for b in batches:
+            for text in b.column(0):
+                found = len(_split(text.as_py()))
+                n_docs += found > 0
+                n_terms += found
+        yield pa.RecordBatch.from_arrays([pa.array([n_docs]), pa.array([n_terms])], ["n_docs", "n_terms"])
+
+    return docs.select(_utf8(text_col)).mapInArrow(count, "n_docs long, n_terms long").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_docs", "n_terms")])
+
+
 def build_index(docs: DataFrame, id_col: str, text_col: str, folder: str) -> None:
     """Write the index of all documents to a new folder.
 
     Null texts and texts without terms are in no posting list and don't count as documents.
     Rows that repeat an id within a segment are one document, so ids should be unique.
     """
-    length = F.regexp_count(F.col(text_col), F.lit(TERM))
-    totals = docs.agg(F.count_if(length > 0).alias("n_docs"), F.coalesce(F.sum(length), F.lit(0)).alias("n_terms"))
-    totals.write.parquet(os.path.join(folder, "totals"))
+    document_totals(docs, text_col).write.parquet(os.path.join(folder, "totals"))
     n_docs, n_terms = docs.sparkSession.read.parquet(os.path.join(folder, "totals")).first()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

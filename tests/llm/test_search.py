@@ -70,3 +70,11 @@ def test_empty_tables_have_no_best_documents(spark, tmp_path):
     for name, docs, items in (("a", none, some), ("b", some, none), ("c", none, none)):
         search.build_index(docs, "i", "t", str(tmp_path / name))
         assert search.search(spark, str(tmp_path / name), items, "i", "t").count() == 0
+
+
+def test_totals_count_every_term_of_every_text(spark):
+    found = ["One two, two", None, "", " .,! ", "caf\u00e9\u00a0x\x00y", "a_b-c"]
+    row = search.document_totals(spark.createDataFrame([(t,) for t in found], "text string"), "text").first()
+    sizes = [len(TERM.findall(t or "")) for t in found]
+    assert (row["n_docs"], row["n_terms"]) == (sum(s > 0 for s in sizes), sum(sizes))
+    assert tuple(search.document_totals(spark.createDataFrame([], "text string"), "text").first()) == (0, 0)
