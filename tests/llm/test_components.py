@@ -1,7 +1,11 @@
 """Connected components against a search that follows one link at a time."""
 
 import random
+import time
 
+from pyspark.sql import functions as F
+
+from starmart.llm.common import SHUFFLE_CLEANUP, stored
 from starmart.llm.components import components
 
 
@@ -28,3 +32,18 @@ def test_components_of_chains_stars_and_random_links(spark):
 
 def test_no_links(spark):
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    setting = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = disk.getAllFiles().size()
+    kept = stored(rows)
+    for _ in range(50):  # files go in the background
+        if disk.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert sorted(kept.collect()) == sorted(rows.collect())
+    assert spark.conf.get(SHUFFLE_CLEANUP, "false") == setting
