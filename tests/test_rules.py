@@ -114,6 +114,14 @@ def test_lines_are_not_shuffled_to_meet_their_files(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_joining_accepted_lines_by_date_repeats_no_other_check(spark):
+    lines = validation.accepted_lines(grade_frame(spark, [grade_line(1, "1")]), "grade")
+    days = calendar(spark, 2024, 2024).select(F.col("full_date").alias("exam_date"), "date_sk")
+    plan = lines.join(days, "exam_date")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("grade_value" in line or "attempt_number" in line for line in filters)
+
+
 def test_text_of_grade_lines_comes_back_as_delivered(spark):
     # Made-up lines: plain spellings, then others of valid values.
     rows = [grade_line(1, "7", value="14.0"), grade_line(2, "007", value="14"), grade_line(3, "-0", value="9.960")]
