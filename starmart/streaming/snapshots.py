@@ -41,10 +41,14 @@ class HistorySink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        lines = validation.accepted_lines(batch, "student")
-        result = scd2.merge_history(self.current(), lines)
-        scd2.require_no_conflict(result)
-        result.dimension.write.mode("overwrite").parquet(self.log.batch_dir(batch_id))
+        # The merge reads its lines more than once; kept, they are read and validated only once.
+        lines = validation.accepted_lines(batch, "student").persist()
+        try:
+            result = scd2.merge_history(self.current(), lines)
+            scd2.require_no_conflict(result)
+            result.dimension.write.mode("overwrite").parquet(self.log.batch_dir(batch_id))
+        finally:
+            lines.unpersist()
         self.log.commit(batch_id)
 
 
